@@ -146,9 +146,11 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
                             schema: T.StructType, partition_col: str, sort_col: str | None,
-                            start, end) -> list:
+                            start, end, dates: list | None = None) -> list:
     """Replace every partition of [start, end] with ``df``'s rows; returns the dates written.
 
+    With ``dates`` given, only those dates of the window are replaced.
+
     The new rows are first checkpointed to the shared checkpoint folder:
     this computes them once, fixes which dates they cover, and cuts their
     lineage so a job may rewrite the table it read.  Dates that get rows are
@@ -160,7 +162,12 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
     checkpoint_root(spark)
     ensure_table(spark, path, schema, partition_col)
     before = set(existing_partition_dates(spark, path, schema, partition_col, start, end))
-    staged = conform_to(scan_partitions(df, partition_col, start, end), schema).checkpoint(eager=True)
+    window_rows = scan_partitions(df, partition_col, start, end)
+    if dates is not None:
+        wanted = sorted(str(d) for d in dates)
+        before &= set(wanted)
+        window_rows = window_rows.where(F.col(partition_col).isin([as_date(d) for d in wanted]))
+    staged = conform_to(window_rows, schema).checkpoint(eager=True)
     new_dates = sorted(str(r[0]) for r in staged.select(partition_col).distinct().collect()
                        if r[0] is not None)
     if new_dates:
