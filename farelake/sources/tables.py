@@ -144,12 +144,17 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
                             schema: T.StructType, partition_col: str, sort_col: str | None,
-                            start, end, dates: list | None = None) -> list:
+                            start, end, dates: list | None = None,
+                            include_null: bool = False) -> list:
     """Replace every partition of [start, end] with ``df``'s rows; returns the dates written.
 
-    With ``dates`` given, only those dates of the window are replaced.
+    With ``dates`` given, only those dates of the window are replaced; with
+    ``include_null`` the partition of rows without a date is replaced too.
 
     The new rows are first checkpointed to the shared checkpoint folder:
     this computes them once, fixes which dates they cover, and cuts their
@@ -162,20 +167,25 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
     checkpoint_root(spark)
     ensure_table(spark, path, schema, partition_col)
     before = set(existing_partition_dates(spark, path, schema, partition_col, start, end))
-    window_rows = scan_partitions(df, partition_col, start, end)
+    in_window = F.col(partition_col).between(as_date(start), as_date(end))
     if dates is not None:
         wanted = sorted(str(d) for d in dates)
         before &= set(wanted)
-        window_rows = window_rows.where(F.col(partition_col).isin([as_date(d) for d in wanted]))
-    staged = conform_to(window_rows, schema).checkpoint(eager=True)
-    new_dates = sorted(str(r[0]) for r in staged.select(partition_col).distinct().collect()
-                       if r[0] is not None)
+        in_window = F.col(partition_col).isin([as_date(d) for d in wanted])
+    if include_null:
+        in_window = in_window | F.col(partition_col).isNull()
+        current = read_partitioned(spark, path, schema)
+        if current.where(F.col(partition_col).isNull()).limit(1).count() > 0:
+            before.add(NULL_PARTITION)
+    staged = conform_to(df.where(in_window), schema).checkpoint(eager=True)
+    new_dates = sorted((str(r[0]) if r[0] is not None else NULL_PARTITION)
+                       for r in staged.select(partition_col).distinct().collect())
     if new_dates:
         write_partitioned_sorted(staged, path, partition_col, sort_col, mode="overwrite")
     stale = sorted(before - set(new_dates))
     if stale:
         clear_partitions(spark, path, schema, partition_col, stale)
-    return new_dates
+    return [d for d in new_dates if d != NULL_PARTITION]
 
 
 def append_rows(df: DataFrame, path: str, schema: T.StructType, partition_col: str,
