@@ -19,8 +19,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # White space stripped from coordinates: space, tab, CR, LF, VT, FF.
 COORD_BLANKS = " \t\r\n\u000b\u000c"
 
-SECONDS_FORMAT = "yyyy/MM/dd HH:mm:ss"
-MILLIS_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"
 
 
 def _col(c) -> Column:
@@ -39,29 +37,37 @@ def integer_malformed(c) -> Column:
     return s.isNotNull() & integer_value(s).isNull()
 
 
-def _names_real_time(s: Column) -> Column:
-    return F.try_to_timestamp(F.substring(s, 1, 19), F.lit(SECONDS_FORMAT)).isNotNull()
+def _tap_time(s: Column) -> tuple:
+    """(well-formed flag, zone-less timestamp to the millisecond) of tap time text.
+
+    The fields are cut out by position and built into a TIMESTAMP_NTZ with
+    ``try_make_timestamp_ntz``, which is NULL for impossible dates such as
+    30 February; second 60 is rejected explicitly.  Building from fields
+    never involves the session time zone, and the fraction is cut (not
+    rounded) to three digits so a value never moves into the next second.
+    """
+    def part(pos, length):
+        return F.substring(s, pos, length).try_cast("int")
+
+    seconds = F.concat(F.substring(s, 18, 2), F.lit("."),
+                       F.rpad(F.substring(s, 21, 3), 3, "0")).try_cast("decimal(5,3)")
+    ts = F.call_function("try_make_timestamp_ntz", part(1, 4), part(6, 2), part(9, 2),
+                         part(12, 2), part(15, 2), seconds)
+    ok = s.rlike(TIMESTAMP_PATTERN) & (part(18, 2) < 60) & ts.isNotNull()
+    return ok, ts
 
 
 def timestamp_malformed(c) -> Column:
     """True when non-NULL text is not a real tap time with a 1-9 digit fraction."""
     s = _col(c)
-    return s.isNotNull() & ~F.coalesce(s.rlike(TIMESTAMP_PATTERN) & _names_real_time(s),
-                                       F.lit(False))
+    ok, _ = _tap_time(s)
+    return s.isNotNull() & ~F.coalesce(ok, F.lit(False))
 
 
 def timestamp_value(c) -> Column:
-    """Zone-less timestamp of well-formed tap time text, truncated to the millisecond.
-
-    The fraction is cut (not rounded) to three digits, so the value never
-    moves into the next second.  Parsing goes straight to TIMESTAMP_NTZ,
-    so the session time zone cannot shift wall-clock times.
-    """
-    s = _col(c)
-    millis = F.rpad(F.substring(F.substring_index(s, ".", -1), 1, 3), 3, "0")
-    text = F.concat(F.substring(s, 1, 19), F.lit("."), millis)
-    return F.when(s.rlike(TIMESTAMP_PATTERN) & _names_real_time(s),
-                  F.to_timestamp_ntz(text, F.lit(MILLIS_FORMAT)))
+    """Zone-less timestamp of well-formed tap time text, truncated to the millisecond."""
+    ok, ts = _tap_time(_col(c))
+    return F.when(ok, ts)
 
 
 def coordinate_text(c) -> Column:

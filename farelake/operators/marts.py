@@ -24,6 +24,12 @@ def trips_in_range(events: DataFrame, start, end) -> DataFrame:
     return trips(events).where(F.col("fecha_evento").between(as_date(start), as_date(end)))
 
 
+def trip_dates(events: DataFrame, start, end) -> list:
+    """Dates of [start, end] holding at least one trip (one small aggregate)."""
+    rows = (trips_in_range(events, start, end).select("fecha_evento").distinct().collect())
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
 def hourly_bus_groups(trip_rows: DataFrame) -> DataFrame:
     """Trip rows keyed by bus, route, bus type, raw position, hour and date."""
     return trip_rows.select(

@@ -150,15 +150,18 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
                             schema: T.StructType, partition_col: str, sort_col: str | None,
                             start, end, dates: list | None = None,
-                            include_null: bool = False) -> list:
+                            include_null: bool = False,
+                            expected_dates: list | None = None) -> list:
     """Replace every partition of [start, end] with ``df``'s rows; returns the dates written.
 
     With ``dates`` given, only those dates of the window are replaced; with
     ``include_null`` the partition of rows without a date is replaced too.
 
-    The new rows are first checkpointed to the shared checkpoint folder:
-    this computes them once, fixes which dates they cover, and cuts their
-    lineage so a job may rewrite the table it read.  Dates that get rows are
+    When the caller cannot say which dates the new rows cover, they are
+    first checkpointed to the shared checkpoint folder: this computes them
+    once, fixes their dates, and cuts their lineage so a job may rewrite the
+    partitions it read.  Callers that know the dates from a cheap source
+    aggregate pass ``expected_dates`` and the rows are written directly.  Dates that get rows are
     rewritten in one dynamic-overwrite job; dates that had rows but get none
     are emptied.  Dates outside the window are untouched, so a rerun with
     the same inputs changes nothing.
@@ -177,9 +180,13 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str,
         current = read_partitioned(spark, path, schema)
         if current.where(F.col(partition_col).isNull()).limit(1).count() > 0:
             before.add(NULL_PARTITION)
-    staged = conform_to(df.where(in_window), schema).checkpoint(eager=True)
-    new_dates = sorted((str(r[0]) if r[0] is not None else NULL_PARTITION)
-                       for r in staged.select(partition_col).distinct().collect())
+    staged = conform_to(df.where(in_window), schema)
+    if expected_dates is None:
+        staged = staged.checkpoint(eager=True)
+        new_dates = sorted((str(r[0]) if r[0] is not None else NULL_PARTITION)
+                           for r in staged.select(partition_col).distinct().collect())
+    else:
+        new_dates = sorted(str(d) for d in expected_dates)
     if new_dates:
         write_partitioned_sorted(staged, path, partition_col, sort_col, mode="overwrite")
     stale = sorted(before - set(new_dates))
