@@ -200,7 +200,8 @@ def transfer_counts(events: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     each bucket also receives the last trip of the previous bucket (one
     aggregated row per card and bucket).
     """
-    assert max_gap_minutes <= 60, "hour buckets cover gaps of up to 60 minutes"
+    if max_gap_minutes > 60:
+        raise ValueError("hour buckets cover gaps of up to 60 minutes")
     t = (trips(events)
          .where(F.col("serialtarjeta").isNotNull() & F.col("fechahoraevento").isNotNull()
                 & F.col("idsam").isNotNull())

@@ -2,7 +2,7 @@
 
 A landing file is delivered as a unit, so one malformed value rejects the
 whole file: loading half a file would leave gaps that later runs could not
-tell apart from real quiet periods.  The per-file verdict is a map-side
+tell apart from real quiet periods.  The per-file result is a map-side
 combined aggregate (one row per file), so a file holding a third of all rows
 costs no more than any other; the adaptive planner broadcasts the short list
 of rejected files once its real size is known.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import parsing as P
-from farelake.schemas import COORD_COLUMNS, EVENT_SCHEMA, INT_COLUMNS, RAW_COLUMNS
+from farelake.schemas import COORD_COLUMNS, EVENT_SCHEMA, INT_COLUMNS
 
 FILE_COL = "file_path"
 
@@ -54,7 +54,7 @@ def typed_columns(file_col: str = FILE_COL) -> list:
     return [out[f.name].cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields]
 
 
-def file_verdicts(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
+def file_checks(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
     """One row per file: its line count and whether any line is malformed."""
     return (landing
             .select(F.col(file_col).alias(FILE_COL), row_is_malformed().alias("_bad"))
@@ -64,7 +64,7 @@ def file_verdicts(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
 
 def rejected_files(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
     """Paths of files holding at least one malformed value."""
-    return file_verdicts(landing, file_col).where(F.col("bad") == 1).select(FILE_COL)
+    return file_checks(landing, file_col).where(F.col("bad") == 1).select(FILE_COL)
 
 
 def conform_events(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
@@ -81,9 +81,9 @@ def conform_events(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
 def validate_landing_rows(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
     """Malformed raw values by file, column and value, with their row counts.
 
-    The seven checked columns are stacked into (column, value) pairs with one
-    ``stack`` projection, filtered to malformed ones, then counted with a
-    map-side combined aggregate.
+    Rows with any malformed value are kept, their checked columns exploded
+    into (column, value) pairs of the malformed ones only, then counted with
+    a map-side combined aggregate.
     """
     checks = malformed_checks()
     pairs = F.explode(F.array(*[
@@ -98,6 +98,3 @@ def validate_landing_rows(landing: DataFrame, file_col: str = FILE_COL) -> DataF
                      F.col("p.raw_value").alias("raw_value"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
-
-def raw_line_columns() -> list:
-    return list(RAW_COLUMNS)

@@ -1,7 +1,7 @@
 """Declared column checks: each returns its violations and passes when there are none.
 
-Checks over one table are evaluated in a single aggregation pass (one
-``count_if`` per check), then turned into report rows.
+Counting checks over one table are evaluated in a single aggregation pass
+(one ``count_if`` per check), then turned into report rows.
 """
 
 from __future__ import annotations
@@ -49,16 +49,29 @@ def quality_report(checks: list) -> DataFrame:
 
     ``checks`` is a list of ``(table_name, df, check_name, column, options)``;
     check names are ``not_null``, ``unique``, ``not_negative`` and
-    ``recency`` (options: ``as_of``, ``max_age_days``).  Checks on the same
-    table share one aggregation pass where they can.
+    ``recency`` (options: ``as_of``, ``max_age_days``).  All NULL and
+    negative counts of one table come from a single aggregation pass; each
+    uniqueness check is one grouped aggregate and each recency check one
+    global maximum.
     """
-    parts = []
+    counted = {}
+    for table_name, df, check_name, column, _ in checks:
+        if check_name in ("not_null", "not_negative"):
+            counted.setdefault(table_name, (df, []))[1].append((check_name, column))
+    count_rows = []
+    for table_name, (df, items) in counted.items():
+        exprs = [(F.count_if(F.col(col).isNull()) if name == "not_null" else F.count_if(F.col(col) < 0))
+                 .alias(f"c{i}") for i, (name, col) in enumerate(items)]
+        one_pass = df.agg(*exprs)
+        count_rows.append(one_pass.select(F.explode(F.array(*[
+            F.struct(F.lit(table_name).alias("table_name"), F.lit(name).alias("check_name"),
+                     F.lit(col).alias("column_name"), F.col(f"c{i}").cast("long").alias("failures"))
+            for i, (name, col) in enumerate(items)])).alias("r")).select("r.*"))
+    parts = list(count_rows)
     for table_name, df, check_name, column, opts in checks:
-        if check_name == "not_null":
-            failures = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        elif check_name == "not_negative":
-            failures = df.agg(F.count_if(F.col(column) < 0).alias("failures"))
-        elif check_name == "unique":
+        if check_name in ("not_null", "not_negative"):
+            continue
+        if check_name == "unique":
             failures = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
         elif check_name == "recency":
             failures = check_recency(df, column, opts["as_of"], opts.get("max_age_days", 30)) \

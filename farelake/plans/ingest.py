@@ -46,8 +46,8 @@ def file_manifest(landing: DataFrame, log: DataFrame, file_col: str = "file_path
     """
     loaded = (log.select(F.col("_source_file").alias("file_path")).distinct()
               .withColumn("in_log", F.lit(True)))
-    verdicts = C.file_verdicts(landing, file_col)
-    return (verdicts.join(loaded, "file_path", "left")
+    checked = C.file_checks(landing, file_col)
+    return (checked.join(loaded, "file_path", "left")
             .select("file_path", "lines",
                     F.when(F.col("in_log"), F.lit("already_loaded"))
                      .when(F.col("bad") == 1, F.lit("rejected"))

@@ -86,14 +86,17 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def layout_for_write(df: DataFrame, partition_col: str, sort_col: str | None) -> DataFrame:
-    """Range-partition by (date, time) and sort inside each task.
-
-    Range partitioning splits a busy date over many tasks (sampled
-    boundaries), so no single task writes a whole day, and each output file
-    covers a narrow time span, which makes Parquet statistics selective.
+    """Rebalance by date and sort inside each task, ready for a partitioned write.
+
+    The rebalance exchange lets adaptive execution split a busy date over
+    several tasks and merge small ones into files of the advisory size, from
+    the measured shuffle sizes, so there is no sampling pass over the input
+    (as range partitioning would need) and no single task writes a whole
+    day.  Sorting by (date, time) inside each task keeps every file's time
+    span narrow, which makes Parquet min/max statistics selective.
     """
     keys = [partition_col] + ([sort_col] if sort_col else [])
-    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_col).sortWithinPartitions(*keys)
 
 
 def write_partitioned_sorted(df: DataFrame, path: str, partition_col: str,
