@@ -139,3 +139,25 @@ def forecast_route_demand(events: DataFrame, history_end, weeks: int = 3) -> Dat
         F.col("g.day").alias("forecast_date"),
         F.col("g.hour").alias("hour_of_day"),
         F.coalesce(F.col("p.forecast_trips"), F.lit(0.0)).cast("double").alias("forecast_trips"))
+
+
+def forecast_backtest(events: DataFrame, history_end, weeks: int = 3) -> DataFrame:
+    """Score the forecast made at ``history_end`` against the 7 days that followed.
+
+    Per route: forecast and actual trips over the week, and the mean absolute
+    error per hour (hours without trips count as zero actual trips).
+    """
+    end = dt.date.fromisoformat(str(history_end))
+    forecast = forecast_route_demand(events, end.isoformat(), weeks).alias("f")
+    actual = (hourly_route_trips(events)
+              .where(F.col("day").between(as_date(end + dt.timedelta(days=1)),
+                                          as_date(end + dt.timedelta(days=7))))
+              .alias("a"))
+    on = (F.col("f.idrutaestacion").eqNullSafe(F.col("a.idrutaestacion"))
+          & (F.col("f.forecast_date") == F.col("a.day")) & (F.col("f.hour_of_day") == F.col("a.hour")))
+    joined = forecast.join(actual, on, "left").select(
+        F.col("f.idrutaestacion").alias("idrutaestacion"), F.col("f.forecast_trips").alias("fc"),
+        F.coalesce(F.col("a.trips"), F.lit(0)).cast("double").alias("ac"))
+    return (joined.groupBy("idrutaestacion")
+            .agg(F.sum("fc").alias("forecast_trips"), F.sum("ac").alias("actual_trips"),
+                 F.avg(F.abs(F.col("fc") - F.col("ac"))).alias("mean_abs_error_per_hour")))

@@ -46,3 +46,34 @@ def trips_per_route_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Observed trips per route and clock hour, for checking forecasts."""
     h = Mo.hourly_route_trips(c.events(spark, folder))
     return h.select("idrutaestacion", "day", "hour", "trips").where(F.col("day").isNotNull())
+
+
+BACKTEST_HISTORY_END = "2022-01-24"
+
+
+def route_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast 2022-01-25 to 2022-01-31 from the three weeks before and score it per route."""
+    return Mo.forecast_backtest(c.events(spark, folder), BACKTEST_HISTORY_END)
+
+
+ROUTE_FORECAST_BACKTEST_SQL = """
+WITH h AS (
+  SELECT idrutaestacion, fecha_evento AS day, hour(fechahoraevento) AS hour, COUNT(*) AS trips
+  FROM tap_events WHERE tipoevento = 4 AND fechahoraevento IS NOT NULL GROUP BY 1, 2, 3),
+past AS (SELECT * FROM h WHERE day BETWEEN DATE '2022-01-04' AND DATE '2022-01-24'),
+profile AS (SELECT idrutaestacion, dayofweek(day) AS dow, hour, SUM(trips) / 3.0 AS fc
+            FROM past GROUP BY 1, 2, 3),
+routes AS (SELECT DISTINCT idrutaestacion FROM past),
+grid AS (SELECT r.idrutaestacion, CAST(DATE '2022-01-25' + CAST(k // 24 AS INTEGER) AS DATE) AS day,
+                CAST(k % 24 AS INTEGER) AS hour
+         FROM routes r, range(0, 168) t(k)),
+scored AS (
+  SELECT g.idrutaestacion, COALESCE(p.fc, 0.0) AS fc, CAST(COALESCE(a.trips, 0) AS DOUBLE) AS ac
+  FROM grid g
+  LEFT JOIN profile p ON g.idrutaestacion IS NOT DISTINCT FROM p.idrutaestacion
+       AND dayofweek(g.day) = p.dow AND g.hour = p.hour
+  LEFT JOIN h a ON g.idrutaestacion IS NOT DISTINCT FROM a.idrutaestacion AND g.day = a.day AND g.hour = a.hour)
+SELECT idrutaestacion, SUM(fc) AS forecast_trips, SUM(ac) AS actual_trips,
+       AVG(abs(fc - ac)) AS mean_abs_error_per_hour
+FROM scored GROUP BY idrutaestacion
+"""
