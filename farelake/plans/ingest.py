@@ -6,15 +6,19 @@ strict typing) or to be loaded now.  The manifest is checkpointed, so the
 append that follows cannot change which files it covers, and only then are
 the rows of the "loaded" files typed and appended, partitioned by event
 date and sorted by tap time.  A rerun after a stop sees the appended files
-as already loaded and adds only files still missing.
+as already loaded and adds only files still missing.  An optional
+loaded-file index beside the log answers "which files are loaded" without
+scanning the log.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.operators import conform as C
 from farelake.operators import incremental as I
@@ -38,14 +42,17 @@ class IngestResult:
         return self.manifest.where(F.col("status") == "rejected").select("file_path")
 
 
-def file_manifest(landing: DataFrame, log: DataFrame, file_col: str = "file_path") -> DataFrame:
+def file_manifest(landing: DataFrame, log: DataFrame, file_col: str = "file_path",
+                  loaded_files: DataFrame | None = None) -> DataFrame:
     """Status of every landing file: already_loaded, rejected or loaded.
 
-    Both inputs are reduced to one row per file before the join, so the
-    join sees file lists, not rows.
+    Loaded paths come from ``loaded_files`` (one ``file_path`` per row) when
+    given, else from the log's ``_source_file``.  Both inputs are reduced to
+    one row per file before the join, so the join sees file lists, not rows.
     """
-    loaded = (log.select(F.col("_source_file").alias("file_path")).distinct()
-              .withColumn("in_log", F.lit(True)))
+    if loaded_files is None:
+        loaded_files = log.select(F.col("_source_file").alias("file_path"))
+    loaded = loaded_files.select("file_path").distinct().withColumn("in_log", F.lit(True))
     checked = C.file_checks(landing, file_col)
     return (checked.join(loaded, "file_path", "left")
             .select("file_path", "lines",
@@ -58,15 +65,55 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return S.read_partitioned(spark, log_path, EVENT_SCHEMA)
 
 
+INDEX_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
+                             T.StructField("batch", T.StringType())])
+
+
+def loaded_files_from_index(spark: SparkSession, log_path: str, index_path: str) -> DataFrame:
+    """Paths already in the log, read from the loaded-file index kept beside it.
+
+    The index holds, per ingest batch, the files it meant to load
+    (``intent``) and, once their rows were appended, the same files under
+    ``done``.  A batch with an intent but no done record was stopped during
+    its append: only its own files are looked up in the log.  A missing
+    index is built once from the log.
+    """
+    done_path, intent_path = f"{index_path}/done", f"{index_path}/intent"
+    if not S.path_exists(spark, done_path):
+        (read_log(spark, log_path).select(F.col("_source_file").alias("file_path")).distinct()
+         .withColumn("batch", F.lit("initial")).write.mode("overwrite").partitionBy("batch")
+         .parquet(done_path))
+    done = S.read_partitioned(spark, done_path, INDEX_SCHEMA)
+    intent = S.read_partitioned(spark, intent_path, INDEX_SCHEMA)
+    unfinished = intent.join(done.select("batch").distinct(), "batch", "left_anti")
+    if unfinished.limit(1).count() == 0:
+        return done.select("file_path")
+    landed = (read_log(spark, log_path).select(F.col("_source_file").alias("file_path"))
+              .join(unfinished.select("file_path").distinct(), "file_path", "left_semi").distinct())
+    return done.select("file_path").unionByName(landed)
+
+
 def ingest_landing_files(spark: SparkSession, landing: DataFrame, log_path: str,
-                         file_col: str = "file_path") -> IngestResult:
-    """Append every landing file not yet in the log, exactly once, typed; report rejects."""
+                         file_col: str = "file_path", index_path: str | None = None) -> IngestResult:
+    """Append every landing file not yet in the log, exactly once, typed; report rejects.
+
+    With ``index_path`` the loaded files come from the loaded-file index
+    instead of a scan of the whole log's ``_source_file`` column.
+    """
     checkpoint_root(spark)
     S.ensure_table(spark, log_path, EVENT_SCHEMA, LOG_DATE)
-    manifest = file_manifest(landing, read_log(spark, log_path), file_col).checkpoint(eager=True)
+    loaded = loaded_files_from_index(spark, log_path, index_path) if index_path else None
+    manifest = file_manifest(landing, read_log(spark, log_path), file_col, loaded).checkpoint(eager=True)
     to_load = manifest.where(F.col("status") == "loaded").select(F.col("file_path").alias(file_col))
+    batch = uuid.uuid4().hex
+    if index_path:
+        (to_load.select(F.col(file_col).alias("file_path")).withColumn("batch", F.lit(batch))
+         .write.mode("append").partitionBy("batch").parquet(f"{index_path}/intent"))
     rows = landing.join(to_load, file_col, "left_semi").select(*C.typed_columns(file_col))
     S.append_rows(rows, log_path, EVENT_SCHEMA, LOG_DATE, LOG_SORT)
+    if index_path:
+        (to_load.select(F.col(file_col).alias("file_path")).withColumn("batch", F.lit(batch))
+         .write.mode("append").partitionBy("batch").parquet(f"{index_path}/done"))
     appended = read_log(spark, log_path).join(
         to_load.withColumnRenamed(file_col, "_source_file"), "_source_file", "left_semi")
     return IngestResult(manifest=manifest, appended=appended.select(*EVENT_SCHEMA.fieldNames()))

@@ -20,7 +20,8 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     log_path = G.log_working_copy(spark, folder, "stream-log")
     base = work_location(spark, "stream-ingest")
     landing = J.table_stream(spark, folder, "tap_landing", LANDING_SCHEMA)
-    J.stream_ingest_landing(spark, landing, log_path, f"{base}/manifest", f"{base}/checkpoint")
+    J.stream_ingest_landing(spark, landing, log_path, f"{base}/manifest", f"{base}/checkpoint",
+                            index_path=f"{base}/loaded-index")
     before = c.events(spark, folder).select("_source_file").distinct()
     return G.read_log(spark, log_path).join(before, "_source_file", "left_anti")
 

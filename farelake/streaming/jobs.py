@@ -93,15 +93,16 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: T.
 # ---------------------------------------------------------------- landing files
 
 def stream_ingest_landing(spark: SparkSession, landing_stream: DataFrame, log_path: str,
-                          manifest_path: str, checkpoint: str) -> None:
+                          manifest_path: str, checkpoint: str, index_path: str | None = None) -> None:
     """Continuously load landing files into the event log, each file once.
 
     Each batch runs the load-once ingest against the current log and writes
     its file manifest (status per file, rejected files reported) under its
-    batch id.
+    batch id.  With ``index_path`` a batch learns the loaded files from the
+    loaded-file index instead of scanning the log.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        result = G.ingest_landing_files(spark, batch, log_path)
+        result = G.ingest_landing_files(spark, batch, log_path, index_path=index_path)
         (result.manifest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(manifest_path))
 

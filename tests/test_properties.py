@@ -134,3 +134,39 @@ def test_no_python_udfs_and_metrics_add_no_shuffle(spark, sf0001):
     for df in frames:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _log_copy(spark, folder, path):
+    S.write_partitioned_sorted(S.conform_to(c.events(spark, folder), EVENT_SCHEMA), path,
+                               "fecha_evento", "fechahoraevento")
+
+
+def test_loaded_file_index_survives_a_stop_during_the_append(spark, sf0001, scratch):
+    from farelake.operators import conform as C
+    landing = c.landing(spark, sf0001)
+    clean_log = os.path.join(scratch, "clean")
+    _log_copy(spark, sf0001, clean_log)
+    G.ingest_landing_files(spark, landing, clean_log)
+    expected = G.read_log(spark, clean_log)
+
+    log, index = os.path.join(scratch, "log"), os.path.join(scratch, "index")
+    _log_copy(spark, sf0001, log)
+    manifest = G.file_manifest(landing, G.read_log(spark, log))
+    todo = sorted(r.file_path for r in manifest.where(F.col("status") == "loaded").collect())
+    stopped_after, stopped_before = todo[:2], todo[2:4]
+    G.loaded_files_from_index(spark, log, index)
+    # A batch that appended its rows but stopped before recording them as done.
+    intent = spark.createDataFrame([(f, "b1") for f in stopped_after + stopped_before],
+                                   G.INDEX_SCHEMA)
+    intent.write.mode("append").partitionBy("batch").parquet(f"{index}/intent")
+    rows = landing.where(F.col("file_path").isin(stopped_after)).select(*C.typed_columns())
+    S.append_rows(rows, log, EVENT_SCHEMA, "fecha_evento", "fechahoraevento")
+
+    first = G.ingest_landing_files(spark, landing, log, index_path=index)
+    loaded_now = {r.file_path for r in first.manifest.where(F.col("status") == "loaded").collect()}
+    assert not loaded_now & set(stopped_after)
+    assert set(stopped_before) <= loaded_now
+    assert _same(G.read_log(spark, log), expected)
+    second = G.ingest_landing_files(spark, landing, log, index_path=index)
+    assert second.appended.count() == 0
+    assert _same(G.read_log(spark, log), expected)
