@@ -320,8 +320,20 @@ def mart_reconciliation(events: DataFrame, mart: DataFrame, daily: DataFrame,
                     "revenue_events", "revenue_mart", "revenue_daily"))
 
 
-def approx_cards_per_bus_hour(events: DataFrame, start, end, rsd: float = 0.01) -> DataFrame:
-    """Hourly bus groups with a HyperLogLog++ estimate of distinct cards and exact trips.
+def distinct_estimate(col: str, lg_config_k: int) -> F.Column:
+    """Estimated distinct non-NULL values from a DataSketches HLL sketch.
+
+    The sketch keeps exact coupon lists while a group is small, so small
+    groups come out exact, and its relative error for large groups is about
+    1.04 / sqrt(2 ** lg_config_k).  Sketches merge on the map side and could
+    be stored and unioned later (``hll_union_agg``) without rereading taps.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k)),
+                      F.lit(0)).cast("double")
+
+
+def approx_cards_per_bus_hour(events: DataFrame, start, end, lg_config_k: int = 12) -> DataFrame:
+    """Hourly bus groups with an HLL estimate of distinct cards and exact trips.
 
     The sketch merges on the map side, avoiding the extra shuffle that an
     exact distinct count needs.
@@ -329,14 +341,14 @@ def approx_cards_per_bus_hour(events: DataFrame, start, end, rsd: float = 0.01)
     keys = ["id_transporte", "id_ruta", "tipo_transporte", "latitude", "longitude",
             "hora_viaje", "fecha_viaje"]
     return (hourly_bus_groups(trips_in_range(events, start, end)).groupBy(*keys)
-            .agg(F.approx_count_distinct("serialtarjeta", rsd).cast("double").alias("approx_cards"),
+            .agg(distinct_estimate("serialtarjeta", lg_config_k).alias("approx_cards"),
                  _count().alias("trips")))
 
 
-def approx_distinct_cards_per_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of travelling cards per day, with exact trips."""
+def approx_distinct_cards_per_day(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL estimate of travelling cards per day, with exact trips."""
     return (trips(events).where(F.col("fecha_evento").isNotNull()).groupBy("fecha_evento")
-            .agg(F.approx_count_distinct("serialtarjeta", rsd).cast("double").alias("approx_cards"),
+            .agg(distinct_estimate("serialtarjeta", lg_config_k).alias("approx_cards"),
                  _count().alias("trips")))
 
 
