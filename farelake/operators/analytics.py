@@ -345,6 +345,28 @@ def approx_cards_per_bus_hour(events: DataFrame, start, end, lg_config_k: int =
                  _count().alias("trips")))
 
 
+def bus_hour_card_sketches(events: DataFrame, start, end, lg_config_k: int = 12) -> DataFrame:
+    """One mergeable HLL sketch of the cards of each hourly bus group (binary column)."""
+    keys = ["id_transporte", "id_ruta", "tipo_transporte", "latitude", "longitude",
+            "hora_viaje", "fecha_viaje"]
+    return (hourly_bus_groups(trips_in_range(events, start, end)).groupBy(*keys)
+            .agg(F.hll_sketch_agg(F.col("serialtarjeta"), lg_config_k).alias("card_sketch"),
+                 _count().alias("trips")))
+
+
+def route_day_cards_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct cards per route and day, merged from hourly bus sketches.
+
+    Card counts of the hourly mart cannot be added up; unioning the sketches
+    gives the coarser distinct count without reading a single tap.
+    """
+    return (sketches.groupBy(F.col("fecha_viaje").alias("fecha_evento"),
+                             F.col("id_ruta").alias("idrutaestacion"))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("card_sketch", True)), F.lit(0))
+                 .cast("double").alias("est_cards"),
+                 F.sum("trips").cast("long").alias("trips")))
+
+
 def approx_distinct_cards_per_day(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HLL estimate of travelling cards per day, with exact trips."""
     return (trips(events).where(F.col("fecha_evento").isNotNull()).groupBy("fecha_evento")

@@ -410,3 +410,9 @@ WITH r AS (SELECT fecha_evento, idrutaestacion, COUNT(*) AS c FROM tap_events
 t AS (SELECT *, SUM(c) OVER (PARTITION BY fecha_evento) AS total FROM r)
 SELECT fecha_evento, idrutaestacion, CAST(c AS DOUBLE) AS est_trips FROM t WHERE c >= total * 0.01
 """
+
+
+def route_day_cards_from_hourly_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """January distinct cards per route and day, rolled up from hourly bus card sketches."""
+    sketches = A.bus_hour_card_sketches(c.events(spark, folder), c.MONTH_START, c.MONTH_END)
+    return A.route_day_cards_from_sketches(sketches)

@@ -43,3 +43,21 @@ def test_cards_per_day_within_five_percent(spark, data_root, sample):
     for r in rows:
         assert r.trips == r.n
         assert abs(r.approx_cards - r.exact) <= 0.05 * r.exact
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_route_day_cards_from_hourly_sketches(spark, data_root, sample):
+    from farelake.plans import reports
+    folder = f"{data_root}/{sample}"
+    est = reports.route_day_cards_from_hourly_sketches(spark, folder)
+    exact = (A.daily_route_revenue(c.events(spark, folder))
+             .where(F.col("fecha_evento").between(F.lit("2022-01-01").cast("date"),
+                                                  F.lit("2022-01-31").cast("date"))))
+    on = (est["fecha_evento"] == exact["fecha_evento"]) & \
+        est["idrutaestacion"].eqNullSafe(exact["idrutaestacion"])
+    rows = est.join(exact, on, "full_outer").select(
+        est["est_cards"], est["trips"].alias("t1"), exact["cards"], exact["trips"].alias("t2")).collect()
+    assert rows
+    for r in rows:
+        assert r.t1 == r.t2
+        assert abs(r.est_cards - r.cards) <= 0.05 * max(r.cards, 1)
