@@ -23,7 +23,8 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     J.stream_ingest_landing(spark, landing, log_path, f"{base}/manifest", f"{base}/checkpoint",
                             index_path=f"{base}/loaded-index")
     before = c.events(spark, folder).select("_source_file").distinct()
-    return G.read_log(spark, log_path).join(before, "_source_file", "left_anti")
+    appended = G.read_log(spark, log_path).join(before, "_source_file", "left_anti")
+    return appended.select(*EVENT_SCHEMA.fieldNames())
 
 
 def stream_validate_landing(spark: SparkSession, folder: str) -> DataFrame:
