@@ -163,9 +163,8 @@ def landing_to_user_history(spark: SparkSession, folder: str) -> DataFrame:
     daily_path = work_location(spark, "l2u-daily")
     cum_path = work_location(spark, "l2u-cumulative")
     U.seed_cumulative(spark, c.card_history(spark, folder), cum_path)
-    U.refresh_user_marts(spark, read_log(spark, log_path), daily_path, cum_path,
-                         I.RunMode(start_date="2022-01-01", end_date="2022-03-31"),
-                         end_date="2022-03-31")
+    U.catch_up(spark, read_log(spark, log_path), daily_path, cum_path, c.INITIAL_LOAD_DATE,
+               "2022-03-31")
     return U.snapshot(spark, cum_path, "2022-03-31")
 
 

@@ -170,3 +170,18 @@ def test_loaded_file_index_survives_a_stop_during_the_append(spark, sf0001, scra
     second = G.ingest_landing_files(spark, landing, log, index_path=index)
     assert second.appended.count() == 0
     assert _same(G.read_log(spark, log), expected)
+
+
+def test_catch_up_resumes_each_table_and_matches_one_backfill(spark, sf0001, scratch):
+    events = c.events(spark, sf0001)
+    daily, cum = os.path.join(scratch, "daily"), os.path.join(scratch, "cum")
+    U.seed_cumulative(spark, c.card_history(spark, sf0001), cum)
+    # A run stopped after the daily table reached 2022-01-10 and the history 2022-01-05.
+    U.write_daily(spark, events, daily, "2022-01-01", "2022-01-10")
+    U.advance_cumulative(spark, daily, cum, "2022-01-01", "2022-01-05")
+    U.catch_up(spark, events, daily, cum, "2022-01-01", "2022-02-20")
+    whole = H.backfill_user_history(c.card_history(spark, sf0001),
+                                    daily_user_activity(events, "2022-01-01", "2022-02-20"),
+                                    "2022-01-01", "2022-02-20")
+    assert _same(U.snapshot(spark, cum, "2022-01-01", "2022-02-20"), whole)
+    assert _same(U.read_daily(spark, daily), daily_user_activity(events, "2022-01-01", "2022-02-20"))
