@@ -57,10 +57,19 @@ def raw_file_stream(spark: SparkSession, path: str, fmt: str = "csv",
     return df.select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
-def run_to_completion(stream_writer) -> None:
-    """Process everything available now, then stop (restartable from the checkpoint)."""
+def run_stream(stream_writer, processing_time: str | None = None):
+    """Start a stream.
+
+    By default it processes everything available now and stops (a
+    scheduled, restartable run); with ``processing_time`` (e.g. ``"1 minute"``)
+    it keeps running on that trigger and the StreamingQuery is returned.
+    Either way progress lives in the checkpoint, so a restart resumes.
+    """
+    if processing_time:
+        return stream_writer.trigger(processingTime=processing_time).start()
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list):
@@ -93,7 +102,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: T.
 # ---------------------------------------------------------------- landing files
 
 def stream_ingest_landing(spark: SparkSession, landing_stream: DataFrame, log_path: str,
-                          manifest_path: str, checkpoint: str, index_path: str | None = None) -> None:
+                          manifest_path: str, checkpoint: str, index_path: str | None = None,
+                          processing_time: str | None = None):
     """Continuously load landing files into the event log, each file once.
 
     Each batch runs the load-once ingest against the current log and writes
@@ -106,8 +116,9 @@ def stream_ingest_landing(spark: SparkSession, landing_stream: DataFrame, log_pa
         (result.manifest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(manifest_path))
 
-    run_to_completion(landing_stream.writeStream.foreachBatch(load_batch)
-                      .option("checkpointLocation", checkpoint))
+    return run_stream(landing_stream.writeStream.foreachBatch(load_batch)
+                      .option("checkpointLocation", checkpoint),
+                      processing_time)
 
 
 VALIDATION_SCHEMA = T.StructType([
@@ -119,15 +130,16 @@ VALIDATION_SCHEMA = T.StructType([
 
 
 def stream_validate_landing(spark: SparkSession, landing_stream: DataFrame, out_path: str,
-                            checkpoint: str) -> None:
+                            checkpoint: str, processing_time: str | None = None):
     """Continuously record malformed raw values per file, column and value."""
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         (C.validate_landing_rows(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
 
-    run_to_completion(landing_stream.writeStream.foreachBatch(check_batch)
-                      .option("checkpointLocation", checkpoint))
+    return run_stream(landing_stream.writeStream.foreachBatch(check_batch)
+                      .option("checkpointLocation", checkpoint),
+                      processing_time)
 
 
 def read_validation(spark: SparkSession, out_path: str) -> DataFrame:
@@ -156,7 +168,7 @@ BUS_CARD_KEYS = ["id_transporte", "id_ruta", "tipo_transporte", "latitude", "lon
 
 
 def stream_trips_per_bus_hour(spark: SparkSession, events_stream: DataFrame, state_path: str,
-                              checkpoint: str) -> None:
+                              checkpoint: str, processing_time: str | None = None):
     """Maintain per (bus hour group, card) revenue and trips as taps stream in."""
     use_rocksdb_state(spark)
     t = trips(events_stream).select(
@@ -173,8 +185,9 @@ def stream_trips_per_bus_hour(spark: SparkSession, events_stream: DataFrame, sta
         upsert_by_key(spark, batch, state_path, BUS_CARD_SCHEMA, BUS_CARD_KEYS, "fecha_viaje",
                       "hora_viaje")
 
-    run_to_completion(agg.writeStream.outputMode("update").foreachBatch(merge)
-                      .option("checkpointLocation", checkpoint))
+    return run_stream(agg.writeStream.outputMode("update").foreachBatch(merge)
+                      .option("checkpointLocation", checkpoint),
+                      processing_time)
 
 
 def bus_hour_report(spark: SparkSession, state_path: str) -> DataFrame:
@@ -195,7 +208,7 @@ DAY_CARD_SCHEMA = T.StructType([
 
 
 def stream_daily_active_cards(spark: SparkSession, events_stream: DataFrame, state_path: str,
-                              checkpoint: str) -> None:
+                              checkpoint: str, processing_time: str | None = None):
     """Maintain trips per (date, card) as taps stream in; a day's card set is spread
     over the state store by card, never held in one state row."""
     use_rocksdb_state(spark)
@@ -207,8 +220,9 @@ def stream_daily_active_cards(spark: SparkSession, events_stream: DataFrame, sta
         upsert_by_key(spark, batch, state_path, DAY_CARD_SCHEMA, ["fecha_evento", "card"],
                       "fecha_evento", "card")
 
-    run_to_completion(agg.writeStream.outputMode("update").foreachBatch(merge)
-                      .option("checkpointLocation", checkpoint))
+    return run_stream(agg.writeStream.outputMode("update").foreachBatch(merge)
+                      .option("checkpointLocation", checkpoint),
+                      processing_time)
 
 
 def daily_active_report(spark: SparkSession, state_path: str) -> DataFrame:

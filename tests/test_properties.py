@@ -185,3 +185,18 @@ def test_catch_up_resumes_each_table_and_matches_one_backfill(spark, sf0001, scr
                                     "2022-01-01", "2022-02-20")
     assert _same(U.snapshot(spark, cum, "2022-01-01", "2022-02-20"), whole)
     assert _same(U.read_daily(spark, daily), daily_user_activity(events, "2022-01-01", "2022-02-20"))
+
+
+def test_continuous_stream_matches_batch(spark, sf0001, scratch):
+    stream = J.table_stream(spark, sf0001, "tap_events", EVENT_SCHEMA)
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+    query = J.stream_daily_active_cards(spark, stream, state, ck, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    events = c.events(spark, sf0001)
+    batch = (events.where((F.col("tipoevento") == 4) & F.col("fecha_evento").isNotNull())
+             .groupBy("fecha_evento").agg(F.count_distinct("serialtarjeta").alias("cards"),
+                                          F.count(F.lit(1)).alias("trips")))
+    assert _same(J.daily_active_report(spark, state), batch)
