@@ -119,6 +119,17 @@ def ingest_landing_files(spark: SparkSession, landing: DataFrame, log_path: str,
     return IngestResult(manifest=manifest, appended=appended.select(*EVENT_SCHEMA.fieldNames()))
 
 
+def ingest_raw_folder(spark: SparkSession, raw_path: str, log_path: str,
+                      index_path: str | None = None, fmt: str = "csv") -> IngestResult:
+    """Load a folder (or glob) of raw landing files into the event log, each file once.
+
+    Each row's source path comes from the file reader, so reruns over a
+    growing landing folder add only the files that are new.
+    """
+    landing = S.scan_raw_files(spark, raw_path, fmt)
+    return ingest_landing_files(spark, landing, log_path, index_path=index_path)
+
+
 def log_working_copy(spark: SparkSession, folder: str, name: str) -> str:
     """A writable copy of the stored event log, laid out as the log is.
 
