@@ -255,9 +255,10 @@ def external_table_write_drop(spark: SparkSession, df: DataFrame, name: str, loc
     """Write a table at a caller-owned location, then drop it from the catalog.
 
     The table is external, so dropping it removes only the catalog entry;
-    the files stay and are returned read back from the location.
+    the files stay and are returned read back from the location.  An
+    existing location is never replaced: the write fails instead.
     """
-    writer = df.write.mode("overwrite").option("path", location).format("parquet")
+    writer = df.write.mode("errorifexists").option("path", location).format("parquet")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.saveAsTable(name)
