@@ -411,3 +411,31 @@ def top_routes_by_day(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (per_route.select("*", total.alias("t"))
             .where(F.col("c") >= F.col("t") * F.lit(min_share))
             .select("fecha_evento", "idrutaestacion", F.col("c").cast("double").alias("est_trips")))
+
+
+def fare_reversals(events: DataFrame) -> DataFrame:
+    """Per reader and day: trips with a negative amount (reversals) next to all trips.
+
+    ``reversal_share`` is the reversed amount over the gross amount of the
+    positive trips, the figure finance reconciles against.
+    """
+    amount = F.col("montoevento").cast("long")
+    negative = amount < 0
+    return (trips(events).groupBy("idsam", "fecha_evento")
+            .agg(_count().alias("trips"),
+                 F.count_if(negative).alias("reversals"),
+                 F.sum(F.when(negative, amount)).alias("reversed_amount"),
+                 F.sum(F.when(amount > 0, amount)).alias("gross_amount"))
+            .where(F.col("reversals") > 0)
+            .select("idsam", "fecha_evento", "trips", "reversals", "reversed_amount", "gross_amount",
+                    (-F.col("reversed_amount") / F.col("gross_amount")).alias("reversal_share")))
+
+
+def top_up_daily_summary(events: DataFrame) -> DataFrame:
+    """Per day: top-up taps, cards topping up, top-up amount and its mean."""
+    t = events.where(F.col("tipoevento") == TOP_UP_EVENT)
+    return (t.groupBy("fecha_evento")
+            .agg(_count().alias("top_ups"),
+                 F.count_distinct("serialtarjeta").alias("cards"),
+                 F.sum(F.col("montoevento").cast("long")).alias("amount"),
+                 F.avg(F.col("montoevento").cast("double")).alias("mean_amount")))

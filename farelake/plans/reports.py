@@ -416,3 +416,31 @@ def route_day_cards_from_hourly_sketches(spark: SparkSession, folder: str) -> Da
     """January distinct cards per route and day, rolled up from hourly bus card sketches."""
     sketches = A.bus_hour_card_sketches(c.events(spark, folder), c.MONTH_START, c.MONTH_END)
     return A.route_day_cards_from_sketches(sketches)
+
+
+def fare_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reader-days with reversed (negative) trip amounts."""
+    return A.fare_reversals(c.events(spark, folder))
+
+
+FARE_REVERSALS_SQL = f"""
+SELECT idsam, fecha_evento, COUNT(*) AS trips, COUNT(*) FILTER (WHERE montoevento < 0) AS reversals,
+       CAST(SUM(montoevento) FILTER (WHERE montoevento < 0) AS BIGINT) AS reversed_amount,
+       CAST(SUM(montoevento) FILTER (WHERE montoevento > 0) AS BIGINT) AS gross_amount,
+       -CAST(SUM(montoevento) FILTER (WHERE montoevento < 0) AS DOUBLE)
+         / CAST(SUM(montoevento) FILTER (WHERE montoevento > 0) AS DOUBLE) AS reversal_share
+FROM tap_events WHERE {TRIP}
+GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE montoevento < 0) > 0
+"""
+
+
+def top_up_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-up taps, cards and amounts per day."""
+    return A.top_up_daily_summary(c.events(spark, folder))
+
+
+TOP_UP_DAILY_SUMMARY_SQL = """
+SELECT fecha_evento, COUNT(*) AS top_ups, COUNT(DISTINCT serialtarjeta) AS cards,
+       CAST(SUM(montoevento) AS BIGINT) AS amount, AVG(CAST(montoevento AS DOUBLE)) AS mean_amount
+FROM tap_events WHERE tipoevento = 10 GROUP BY fecha_evento
+"""
