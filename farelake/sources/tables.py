@@ -258,6 +258,9 @@ def external_table_write_drop(spark: SparkSession, df: DataFrame, name: str, loc
     the files stay and are returned read back from the location.  An
     existing location is never replaced: the write fails instead.
     """
+    # A leftover catalog entry from an interrupted run is dropped first; for
+    # an external table that removes the entry only, never files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("errorifexists").option("path", location).format("parquet")
     if partition_col:
         writer = writer.partitionBy(partition_col)
