@@ -233,6 +233,19 @@ def create_table_from_query(spark: SparkSession, name: str, df: DataFrame, locat
     writer.saveAsTable(name)
 
 
+def drop_external_entry(spark: SparkSession, name: str) -> None:
+    """Remove a leftover catalog entry of an external table (its files stay).
+
+    A managed table of that name is refused rather than dropped, since
+    dropping it would delete its data.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; refusing to replace it")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def register_existing_table(spark: SparkSession, name: str, location: str,
                             partition_col: str | None = None,
                             schema: T.StructType | None = None) -> DataFrame:
@@ -240,7 +253,7 @@ def register_existing_table(spark: SparkSession, name: str, location: str,
 
     Partitioned tables need their partitions recovered, or they read empty.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_entry(spark, name)
     if schema is not None:
         create_table_from_schema(spark, name, schema, location, partition_col)
     else:
@@ -258,9 +271,7 @@ def external_table_write_drop(spark: SparkSession, df: DataFrame, name: str, loc
     the files stay and are returned read back from the location.  An
     existing location is never replaced: the write fails instead.
     """
-    # A leftover catalog entry from an interrupted run is dropped first; for
-    # an external table that removes the entry only, never files.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_entry(spark, name)
     writer = df.write.mode("errorifexists").option("path", location).format("parquet")
     if partition_col:
         writer = writer.partitionBy(partition_col)
