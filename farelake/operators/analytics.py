@@ -9,6 +9,8 @@ bucket, so one very busy card never lands in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,34 +114,55 @@ def top_buses_by_revenue(events: DataFrame, k: int = 10) -> DataFrame:
             .select("fecha_evento", F.col("rank").cast("int"), "idsam", "revenue", "trips"))
 
 
+def _covered_day_deltas(card_days: DataFrame, length: int, start_c, end_c) -> DataFrame:
+    """+1/-1 edges of the report days each card covers with a ``length``-day trailing window.
+
+    A trip on day t makes the card active on days t .. t + length - 1.  Per
+    card, overlapping spans are merged into maximal runs (a window over the
+    card's distinct trip days, at most one row per day), so each run adds
+    one +1 at its first report day and one -1 after its last.
+    """
+    w = Window.partitionBy("serialtarjeta").orderBy("fecha_evento")
+    gap = F.col("fecha_evento") > F.date_add(F.lag("fecha_evento").over(w), length)
+    runs = (card_days
+            .withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int"))
+            .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("serialtarjeta", "_run")
+            .agg(F.greatest(F.min("fecha_evento"), start_c).alias("first"),
+                 F.least(F.date_add(F.max("fecha_evento"), length - 1), end_c).alias("last"))
+            .where(F.col("first") <= F.col("last")))
+    edges = F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("delta"))))
+    return runs.select(F.lit(length).alias("length"), edges.alias("e")).select("length", "e.*")
+
+
 def active_card_counts(events: DataFrame, start, end) -> DataFrame:
     """Distinct cards with trips on the day, the trailing 7 days and the trailing 30 days.
 
-    Each distinct (card, trip day) is fanned out to the (at most 30) report
-    days whose windows contain it; grouping by (card, report day) keeps the
-    smallest distance, then one aggregate per day counts the three windows.
+    Distinct (card, trip day) pairs become merged activity runs per card
+    (see ``_covered_day_deltas``); a running sum of run edges over the
+    report days counts the cards active on each day.  Work grows with the
+    number of runs, not with runs times window length, and every window is
+    bounded: one row per card and day, or one row per calendar day.
     """
     start_c, end_c = as_date(start), as_date(end)
-    t = (trips(events)
-         .where(F.col("serialtarjeta").isNotNull()
-                & F.col("fecha_evento").between(F.date_sub(start_c, 29), end_c))
-         .select("serialtarjeta", "fecha_evento").distinct())
-    fan = t.select("serialtarjeta", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("lag"),
-                   "fecha_evento")
-    fan = fan.select("serialtarjeta", "lag",
-                     F.date_add("fecha_evento", F.col("lag")).alias("snapshot_date"))
-    fan = fan.where(F.col("snapshot_date").between(start_c, end_c))
-    nearest = fan.groupBy("serialtarjeta", "snapshot_date").agg(F.min("lag").alias("lag"))
-    counts = nearest.groupBy("snapshot_date").agg(
-        F.count_if(F.col("lag") == 0).alias("daily_active"),
-        F.count_if(F.col("lag") <= 6).alias("weekly_active"),
-        _count().alias("monthly_active"))
-    days = (events.sparkSession.range(1)
-            .select(F.explode(F.sequence(start_c, end_c)).alias("snapshot_date")))
-    return (days.join(counts, "snapshot_date", "left")
-            .select("snapshot_date",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("daily_active", "weekly_active", "monthly_active")]))
+    card_days = (trips(events)
+                 .where(F.col("serialtarjeta").isNotNull()
+                        & F.col("fecha_evento").between(F.date_sub(start_c, 29), end_c))
+                 .select("serialtarjeta", "fecha_evento").distinct())
+    deltas = reduce(DataFrame.unionByName,
+                    [_covered_day_deltas(card_days, n, start_c, end_c) for n in (1, 7, 30)])
+    per_day = deltas.groupBy("length", "day").agg(F.sum("delta").alias("delta"))
+    grid = (events.sparkSession.range(1)
+            .select(F.explode(F.sequence(start_c, end_c)).alias("day"))
+            .select("day", F.explode(F.array(F.lit(1), F.lit(7), F.lit(30))).alias("length")))
+    running = Window.partitionBy("length").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    active = (grid.join(per_day, ["length", "day"], "left")
+              .withColumn("active", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running)))
+    return (active.groupBy(F.col("day").alias("snapshot_date"))
+            .agg(*[F.max(F.when(F.col("length") == n, F.col("active"))).cast("long").alias(name)
+                   for n, name in ((1, "daily_active"), (7, "weekly_active"), (30, "monthly_active"))]))
 
 
 def card_retention_cohorts(events: DataFrame) -> DataFrame:
