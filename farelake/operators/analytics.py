@@ -176,18 +176,19 @@ def card_retention_cohorts(events: DataFrame) -> DataFrame:
             .agg(_count().alias("cards")))
 
 
-def _share_of_total(df: DataFrame, col: str) -> F.Column:
-    # The window spans one row per aggregated group (a bounded domain such as
-    # products x bus types), never raw events.
-    return F.col(col) / F.sum(col).over(Window.partitionBy())
-
-
 def product_revenue_mix(events: DataFrame) -> DataFrame:
-    """Trips, revenue and share of all trips per fare product and bus type."""
-    agg = (trips(events).groupBy("producto", "tipotransporte")
+    """Trips, revenue and share of all trips per fare product and bus type.
+
+    The grand total is one number computed by its own aggregate, so no
+    window has to gather every group into one task (free-text promotion
+    products make the number of groups open-ended).
+    """
+    t = trips(events)
+    total = t.count()
+    agg = (t.groupBy("producto", "tipotransporte")
            .agg(_count().alias("trips"), F.sum(F.col("montoevento").cast("long")).alias("revenue")))
     return agg.select("producto", "tipotransporte", "trips", "revenue",
-                      _share_of_total(agg, "trips").alias("trip_share"))
+                      (F.col("trips") / F.lit(total).cast("double")).alias("trip_share"))
 
 
 def stop_boardings(events: DataFrame) -> DataFrame:
