@@ -129,11 +129,30 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
 
 def existing_partition_dates(spark: SparkSession, path: str, schema: T.StructType,
                              partition_col: str, start, end) -> list:
-    """Dates in [start, end] that hold rows in the table (partition-pruned)."""
-    df = read_partitioned(spark, path, schema)
-    rows = (scan_partitions(df, partition_col, start, end)
-            .select(partition_col).distinct().collect())
-    return sorted(str(r[0]) for r in rows if r[0] is not None)
+    """Dates in [start, end] that have a partition directory in the table.
+
+    Read from one directory listing, not a Spark job.  A directory emptied
+    earlier counts too, which only means it is emptied again.
+    """
+    import datetime as dt
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    prefix = f"{partition_col}="
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                day = dt.date.fromisoformat(name[len(prefix):])
+            except ValueError:
+                continue
+            if lo <= day <= hi:
+                found.append(str(day))
+    return sorted(found)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
