@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -13,16 +15,18 @@ from pyspark.sql import functions as F
 
 from farelake.llm.common import number_rows, staged
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, through a word cache.
 
-    For tokenizers that drop white space and never join across it, the ids of
-    a text are those of its words in turn. Texts with control characters that
-    Python and the tokenizer may split differently are encoded whole.
+    For tokenizers that lower case, drop white space and split letters from
+    punctuation, the ids of a text are those of its parts in turn. A new word
+    is thus looked up as letters in lower case and closing punctuation before
+    the tokenizer is asked. Texts with control characters that Python and the
+    tokenizer may split differently are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -30,9 +34,34 @@ class WordTokenizer:
 
         self.model = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        suffix, vocabulary = self.model.model.end_of_word_suffix or "", self.model.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(x.ids, "<u4").tobytes() for x in self.model.encode_batch(texts, add_special_tokens=False)]
+        return [np.asarray(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text and cut its ids behind the tokens that end a word."""
+        ids = np.asarray(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        return [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)] if words else []
+
+    def _learn(self, words: list[str]) -> None:
+        split = []
+        for word in words:
+            core = word.rstrip(punctuation)
+            plain = core.isalpha() and "\u03a3" not in core  # capital sigma has two lower-case forms
+            split.append((core.lower(), word[len(core):]) if plain else (word, ""))
+        new = {x for pair in split for x in pair if x not in self.parts}
+        letters = [x for x in new if x.isalpha()]
+        others = list(new.difference(letters))
+        self.parts.update(zip(letters, self._encode_words(letters), strict=True))
+        self.parts.update(zip(others, self._encode(others), strict=True))
+        self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in zip(words, split, strict=True))
 
     def __call__(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
@@ -42,16 +71,24 @@ class WordTokenizer:
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._encode(new), strict=True))
+            if len(self.parts) > CACHED_WORDS:
+                self.parts = {"": b""}
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; its cache serves all tasks that run there."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordTokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
+        encode, end = tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
