@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: a dollar sign would also match before a final line break.
 # Integer text: an optional minus sign then ASCII decimal digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Tap time text: yyyy/MM/dd HH:mm:ss, a dot and 1 to 9 fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,9}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,9}\z"
 # Coordinate text after trimming: a plain decimal number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # White space stripped from coordinates: space, tab, CR, LF, VT, FF.
 COORD_BLANKS = " \t\r\n\u000b\u000c"
 

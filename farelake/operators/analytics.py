@@ -344,6 +344,11 @@ def mart_reconciliation(events: DataFrame, mart: DataFrame, daily: DataFrame,
                     "revenue_events", "revenue_mart", "revenue_daily"))
 
 
+def _sketch_value(col: str):
+    """A value as the sketch takes it: the sketch itself skips empty text, which is a card like others."""
+    return F.concat(F.lit("="), F.col(col))
+
+
 def distinct_estimate(col: str, lg_config_k: int) -> F.Column:
     """Estimated distinct non-NULL values from a DataSketches HLL sketch.
 
@@ -352,7 +357,7 @@ def distinct_estimate(col: str, lg_config_k: int) -> F.Column:
     1.04 / sqrt(2 ** lg_config_k).  Sketches merge on the map side and could
     be stored and unioned later (``hll_union_agg``) without rereading taps.
     """
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k)),
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(col), lg_config_k)),
                       F.lit(0)).cast("double")
 
 
@@ -374,7 +379,7 @@ def bus_hour_card_sketches(events: DataFrame, start, end, lg_config_k: int = 12)
     keys = ["id_transporte", "id_ruta", "tipo_transporte", "latitude", "longitude",
             "hora_viaje", "fecha_viaje"]
     return (hourly_bus_groups(trips_in_range(events, start, end)).groupBy(*keys)
-            .agg(F.hll_sketch_agg(F.col("serialtarjeta"), lg_config_k).alias("card_sketch"),
+            .agg(F.hll_sketch_agg(_sketch_value("serialtarjeta"), lg_config_k).alias("card_sketch"),
                  _count().alias("trips")))
 
 

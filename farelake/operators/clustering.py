@@ -89,13 +89,15 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 def cluster_points(events: DataFrame, radius: float = 0.002, rounds: int = 5) -> DataFrame:
     """Each distinct trip position (route, lat, lon, taps) with its cluster id ``cid``."""
-    points = stop_points(events)
+    # Joins drop NULL keys, so the route without a code gets a name meanwhile.
+    points = stop_points(events).withColumn("route", F.coalesce(F.concat(F.lit("="), "route"), F.lit("")))
     px, py = _cells(F.col("lat"), F.col("lon"), radius)
     points = points.withColumn("px", px).withColumn("py", py).checkpoint(eager=True)
     centres = _initial_centres(points).checkpoint(eager=True)
     for _ in range(rounds):
         centres = _shift(points, centres, radius).checkpoint(eager=True)
-    return _assign(points, centres)
+    named = F.when(F.col("route") != "", F.expr("substring(route, 2)"))
+    return _assign(points, centres).withColumn("route", named)
 
 
 def stop_location_clusters(events: DataFrame, radius: float = 0.002, rounds: int = 5) -> DataFrame:

@@ -107,18 +107,26 @@ def hourly_route_trips(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def forecast_route_demand(events: DataFrame, history_end, weeks: int = 3) -> DataFrame:
+def forecast_route_demand(events: DataFrame, history_end, weeks: int | None = None) -> DataFrame:
     """Hourly trips per route for the 7 days after ``history_end``.
 
     The forecast for a weekday and hour is the mean of that weekday-hour over
-    the last ``weeks`` full weeks up to ``history_end`` (hours without trips
-    count as zero).  Routes are those with trips in that span.
+    the whole log up to ``history_end``, each week weighing half as much as the
+    one after it.  With ``weeks``, it is the plain mean over that many last
+    weeks.  Hours without trips count as zero.  Routes are those with trips in
+    that span.
     """
     end = dt.date.fromisoformat(str(history_end))
-    start = end - dt.timedelta(days=7 * weeks - 1)
-    hourly = hourly_route_trips(events).where(F.col("day").between(as_date(start), as_date(end)))
+    hourly = hourly_route_trips(events).where(F.col("day") <= as_date(end))
+    if weeks:
+        hourly = hourly.where(F.col("day") >= as_date(end - dt.timedelta(days=7 * weeks - 1)))
+        weight, total = F.lit(1.0), F.lit(float(weeks))
+    else:
+        age = F.floor(F.datediff(as_date(end), "day") / 7)
+        first = hourly.agg(F.max(age)).first()[0] or 0
+        weight, total = F.pow(F.lit(0.5), age), F.lit(2.0 - 0.5 ** first)
     profile = (hourly.groupBy("idrutaestacion", F.dayofweek("day").alias("dow"), "hour")
-               .agg((F.sum("trips") / F.lit(weeks)).alias("forecast_trips")))
+               .agg((F.sum(F.col("trips") * weight) / total).alias("forecast_trips")))
     routes = hourly.select("idrutaestacion").distinct()
     first = end + dt.timedelta(days=1)
     hours = F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))).alias("k")

@@ -55,23 +55,32 @@ REGISTER_EXISTING_TABLE_SQL = "SELECT * FROM tap_events"
 
 
 def external_table_write_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the event log's trips as an external table, drop the table, read the files left behind."""
-    location = work_location(spark, "external-trips")
-    return S.external_table_write_drop(spark, trips(c.events(spark, folder)),
-                                       "farelake_external_trips", location, "fecha_evento")
+    """Write the event log as an external table, drop the table, read the files left behind."""
+    location = work_location(spark, "external-events")
+    return S.external_table_write_drop(spark, c.events(spark, folder),
+                                       "farelake_external_events", location, "fecha_evento")
 
 
-EXTERNAL_TABLE_WRITE_DROP_SQL = "SELECT * FROM tap_events WHERE tipoevento = 4"
+EXTERNAL_TABLE_WRITE_DROP_SQL = "SELECT * FROM tap_events"
 
 
-# Example of caller-given parameterised SQL over the layer views: trips and
-# revenue per route for a date range, with bound parameters.
+# Example of caller-given parameterised SQL over the layer views: what each
+# layer holds per route, with the trips and revenue of a date range.
 LAYER_QUERY = """
-SELECT e.idrutaestacion AS route, COUNT(*) AS trips, SUM(e.montoevento) AS revenue,
-       COUNT(DISTINCT e._source_file) AS files
-FROM events e
-WHERE e.tipoevento = :trip_type AND e.fecha_evento BETWEEN :start AND :end
-GROUP BY e.idrutaestacion
+SELECT route, SUM(raw_lines) AS raw_lines, SUM(trips) AS trips, SUM(revenue) AS revenue,
+       SUM(mart_trips) AS mart_trips, SUM(known_cards) AS known_cards
+FROM (
+  SELECT idrutaestacion AS route, COUNT(*) AS raw_lines, 0 AS trips, 0 AS revenue, 0 AS mart_trips, 0 AS known_cards
+  FROM landing GROUP BY idrutaestacion
+  UNION ALL
+  SELECT idrutaestacion, 0, COUNT(*), SUM(montoevento), 0, 0
+  FROM events WHERE tipoevento = :trip_type AND fecha_evento BETWEEN :start AND :end GROUP BY idrutaestacion
+  UNION ALL
+  SELECT id_ruta, 0, 0, 0, SUM(cantidad_viajes), 0 FROM bus_mart GROUP BY id_ruta
+  UNION ALL
+  SELECT e.idrutaestacion, 0, 0, 0, 0, COUNT(DISTINCT e.serialtarjeta)
+  FROM events e JOIN card_history h ON h.user_id = e.serialtarjeta GROUP BY e.idrutaestacion
+) GROUP BY route
 """
 
 
@@ -84,11 +93,10 @@ def sql_over_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SQL_OVER_LAYERS_SQL = """
-SELECT idrutaestacion AS route, COUNT(*) AS trips, SUM(montoevento) AS revenue,
-       COUNT(DISTINCT _source_file) AS files
-FROM tap_events WHERE tipoevento = 4 AND fecha_evento BETWEEN DATE '2022-01-01' AND DATE '2022-01-31'
-GROUP BY idrutaestacion
-"""
+WITH landing AS (SELECT * FROM tap_landing), events AS (SELECT * FROM tap_events),
+     bus_mart AS (SELECT * FROM bus_hour_trips)
+""" + (LAYER_QUERY.replace(":trip_type", "4").replace(":start", "DATE '2022-01-01'")
+       .replace(":end", "DATE '2022-01-31'"))
 
 
 def from_local_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,12 +42,6 @@ def stop_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return K.stop_location_clusters(c.events(spark, folder))
 
 
-def trips_per_route_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Observed trips per route and clock hour, for checking forecasts."""
-    h = Mo.hourly_route_trips(c.events(spark, folder))
-    return h.select("idrutaestacion", "day", "hour", "trips").where(F.col("day").isNotNull())
-
-
 BACKTEST_HISTORY_END = "2022-01-24"
 
 

@@ -38,23 +38,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the settings the jobs need to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the SparkContext.  Only when
-    neither is set (a local test session) is a fresh folder created.  The
+    Read from ``spark.checkpoint.dir`` or the SparkContext.  A local session
+    without either gets a fresh folder; on a cluster that is an error, since
+    executors could not see each other's files there.  The
     folder is also registered with the SparkContext so that
     ``DataFrame.checkpoint`` writes there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         root = tempfile.mkdtemp(prefix="farelake-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -42,11 +42,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of one table stored as ``<folder>/<name>.parquet``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stream over one table stored as ``<folder>/<name>.parquet``, a file or a directory of part files.
+
+    Where rows of one landing file may lie in several part files, leave
+    ``max_files_per_trigger`` unset, so that they come in one batch.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern the path may name a file; a plain one must be a directory.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def raw_file_stream(spark: SparkSession, path: str, fmt: str = "csv",
