@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    Its cleaner does so once the driver has collected the plans that used
+    them, which otherwise may take half an hour. The first collection frees
+    what Python held, the second what that had kept alive.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+
+
 def number_rows(df: DataFrame, group: str, order: list[str], parts: int = 256) -> DataFrame:
     """Add ``number``: 0, 1, 2, ... without gaps inside each value of ``group``.
 

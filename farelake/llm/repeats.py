@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.common import mixed, staged, text_bytes
+from farelake.llm.common import mixed, release_shuffles, staged, text_bytes
 
 LENGTH = 50
 GRAM = 16
 CHUNK = 1 << 18
 LETTERS = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x5851F42D4C957F2D
+# A width below 64 is packed with two hints of 12 bits on the bytes beside the sample.
+WIDTH, HINT = 63, 4095
 # Ranks of short strings and of what surrounds them keep 48 bits: enough to tell
 # them apart, and a quarter less to sort.
 SHORT = np.uint64(16)
@@ -51,8 +53,9 @@ def marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     smallest rank is its sample. Equal strings hold equal samples, so only
     positions with equal samples need to be compared. Neighbouring starts
     mostly share a sample, one in about 18. Returns the sample's rank, the
-    rank of all bytes that its starts cover, the first start and the number of
-    further starts.
+    rank of all bytes that its starts cover, the first start, and the number of
+    further starts with hints on the ``GRAM`` bytes before and behind the sample.
+    Each string holds one of these two neighbours whole.
     """
     none = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(data) < LENGTH:
@@ -75,7 +78,9 @@ def marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first, sample = starts[new], sample[new]
     more = np.concatenate([new[1:], [len(starts)]]) - new - 1
     place = (more * 64 + sample - first).astype(np.uint64)
-    return short[sample] >> SHORT, mixed(mixed(window_ranks(long, first), window_ranks(long, first + more)), place) >> SHORT, first, more
+    hint = lambda at: (short[np.clip(at, 0, len(short) - 1)] & np.uint64(HINT)).astype(np.int64)
+    packed_width = more | hint(sample - GRAM) << 6 | hint(sample + GRAM) << 18
+    return short[sample] >> SHORT, mixed(mixed(window_ranks(long, first), window_ranks(long, first + more)), place) >> SHORT, first, packed_width
 
 
 def merged(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -111,7 +116,7 @@ def settle_early(rank, detail, ids, starts, widths) -> pa.RecordBatch:
     first = i[np.maximum.accumulate(np.where(new, np.arange(len(i)), 0))] if len(i) else i
     done = np.zeros(len(ids), bool)
     done[order] = i > first
-    who, begin, end = merged(ids[done], starts[done], starts[done] + widths[done] + LENGTH)
+    who, begin, end = merged(ids[done], starts[done], starts[done] + (widths[done] & WIDTH) + LENGTH)
     spread = mixed(who.astype(np.uint64), begin.astype(np.uint64))
     keep = ~done
     return rows_out(np.concatenate([rank[keep], spread]), np.concatenate([detail[keep], np.zeros(len(who), np.uint64)]), np.concatenate([ids[keep], who]),
@@ -129,6 +134,16 @@ def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield settle_early(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
+def related(rank: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Which rows share their rank and a neighbour of the sample with another row."""
+    shared = np.zeros(len(rank), bool)
+    for shift in (6, 18):
+        pair = mixed(rank.view(np.uint64), (widths.astype(np.uint64) >> np.uint64(shift)) & np.uint64(HINT))
+        _, which, count = np.unique(pair, return_inverse=True, return_counts=True)
+        shared |= count[which] > 1
+    return shared
+
+
 def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split rows sorted by rank, detail and document into finished ranges and open rows.
 
@@ -166,11 +181,14 @@ def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (rank[-1], detail[-1], first[-1], bool(before[-1]))
         early = widths < 0
         done = (ids > first) & ~early
-        open_ = ~done & ~early & (before | after) & (widths >= 0)
+        open_ = ~done & ~early & (before | after)
+        some = np.flatnonzero(open_)
+        # The first and the last rank may go on in other batches.
+        open_[some] = related(rank[some], widths[some]) | (rank[some] == rank[0]) | (rank[some] == rank[-1])
         who, begin, end = merged(np.concatenate([ids[done], ids[early]]), np.concatenate([starts[done], starts[early]]),
-                                 np.concatenate([starts[done] + widths[done] + LENGTH, starts[early] - widths[early]]))
+                                 np.concatenate([starts[done] + (widths[done] & WIDTH) + LENGTH, starts[early] - widths[early]]))
         yield rows_out(np.zeros(len(who) + int(open_.sum()), np.int64), np.zeros(len(who) + int(open_.sum()), np.int64), np.concatenate([who, ids[open_]]),
-                       np.concatenate([begin, starts[open_]]), np.concatenate([begin - end, widths[open_]]))
+                       np.concatenate([begin, starts[open_]]), np.concatenate([begin - end, widths[open_] & WIDTH]))
 
 
 def sorted_by_rank(rows: DataFrame) -> DataFrame:
@@ -204,7 +222,7 @@ def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text, starts, widths in unpacked(batch):
             _, long = doubled_ranks(np.frombuffer(text, np.uint8))
             at = np.unique(np.repeat(starts, widths + 1) + np.arange(int((widths + 1).sum())) - np.repeat(np.cumsum(widths + 1) - widths - 1, widths + 1))
-            parts.append((window_ranks(long, at), mixed(long[at + (LENGTH - 32)], long[at]), np.full(len(at), doc), at, np.zeros(len(at), np.int64)))
+            parts.append((window_ranks(long, at), mixed(long[at + (LENGTH - 32)], long[at]) >> np.uint64(48), np.full(len(at), doc), at, np.zeros(len(at), np.int64)))
         if parts:
             yield settle_early(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
@@ -243,11 +261,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     source = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text_column).alias("text"))
     found = staged(sorted_by_rank(source.mapInArrow(sampled, MARKS)).select("id", "start", "width"), "repeats")
+    release_shuffles(docs.sparkSession)
     twice = staged(source.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
     texts = source.mapInArrow(packed, "id long, body binary, size long")
     spots = lambda rows, *columns: rows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("spots"))
     left = spots(found.where("width >= 0").join(twice, "id", "left_anti"), "start", F.col("width").cast("long").alias("width"))
-    rest = sorted_by_rank(texts.join(left, "id").select("id", "body", "size", "spots").mapInArrow(windows, MARKS)).select("id", "start", "width")
+    rest = staged(sorted_by_rank(texts.join(left, "id").select("id", "body", "size", "spots").mapInArrow(windows, MARKS))
+                  .where("width < 0").select("id", "start", "width"), "repeats")
+    release_shuffles(docs.sparkSession)
     ranges = found.union(rest).where("width < 0").select("id", "start", (F.col("start") - F.col("width")).alias("stop")).join(twice, "id", "left_anti")
     result = (texts.join(spots(ranges, "start", "stop"), "id", "left").select("id", "body", "size", "spots")
               .mapInArrow(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, starts array<long>, stops array<long>"))
