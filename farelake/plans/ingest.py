@@ -1,14 +1,15 @@
 """Load-once ingest of landing files into the event log, and the end-to-end jobs.
 
-A run first fixes its file manifest: every landing file is already loaded
-(its path is in the log's ``_source_file``), rejected (some value fails
-strict typing) or to be loaded now.  The manifest is checkpointed, so the
-append that follows cannot change which files it covers, and only then are
-the rows of the "loaded" files typed and appended, partitioned by event
-date and sorted by tap time.  A rerun after a stop sees the appended files
-as already loaded and adds only files still missing.  An optional
-loaded-file index beside the log answers "which files are loaded" without
-scanning the log.
+The log is a folder of batches, on top of any rows loaded before it began:
+
+* ``manifests/batch=<id>``: each landing file the batch saw, with its lines
+  and status (already loaded, rejected for a malformed value, or loaded);
+* ``rows/batch=<id>``: the typed rows of the batch's "loaded" files,
+  partitioned by event date and sorted by tap time.
+
+The manifest is written first and fixes which files the rows come from.
+Rows and loaded files count only once their batch is written to the end: a
+file cut short by a stop is loaded again, whole, by the next run.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from farelake.plans import common as c
 from farelake.plans import trip_mart as TM
 from farelake.plans import user_marts as U
 from farelake.schemas import EVENT_SCHEMA
-from farelake.session import checkpoint_root, work_location
+from farelake.session import work_location
 from farelake.sources import tables as S
 
 LOG_DATE = "fecha_evento"
@@ -42,7 +43,7 @@ class IngestResult:
         return self.manifest.where(F.col("status") == "rejected").select("file_path")
 
 
-def file_manifest(landing: DataFrame, log: DataFrame, file_col: str = "file_path",
+def file_manifest(landing: DataFrame, log: DataFrame | None, file_col: str = "file_path",
                   loaded_files: DataFrame | None = None) -> DataFrame:
     """Status of every landing file: already_loaded, rejected or loaded.
 
@@ -61,90 +62,79 @@ def file_manifest(landing: DataFrame, log: DataFrame, file_col: str = "file_path
                      .otherwise(F.lit("loaded")).alias("status")))
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return S.read_partitioned(spark, log_path, EVENT_SCHEMA)
+MANIFEST_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
+                                T.StructField("lines", T.LongType()),
+                                T.StructField("status", T.StringType())])
 
 
-INDEX_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
-                             T.StructField("batch", T.StringType())])
+def read_log(spark: SparkSession, log_path: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Rows of the log's finished batches, after the ``earlier`` rows it continues."""
+    rows_path = f"{log_path}/rows"
+    rows = _read_batches(spark, rows_path, S.finished_batches(spark, rows_path))
+    return rows if earlier is None else S.conform_to(earlier, EVENT_SCHEMA).unionByName(rows)
 
 
-def loaded_files_from_index(spark: SparkSession, log_path: str, index_path: str) -> DataFrame:
-    """Paths already in the log, read from the loaded-file index kept beside it.
+def _read_batches(spark: SparkSession, rows_path: str, batches: list) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    rows = (spark.read.schema(EVENT_SCHEMA).option("basePath", rows_path)
+            .parquet(*[f"{rows_path}/{b}" for b in batches]))
+    return S.conform_to(rows, EVENT_SCHEMA)
 
-    The index holds, per ingest batch, the files it meant to load
-    (``intent``) and, once their rows were appended, the same files under
-    ``done``.  A batch with an intent but no done record was stopped during
-    its append: only its own files are looked up in the log.  A missing
-    index is built once from the log.
-    """
-    done_path, intent_path = f"{index_path}/done", f"{index_path}/intent"
-    if not S.path_exists(spark, done_path):
-        (read_log(spark, log_path).select(F.col("_source_file").alias("file_path")).distinct()
-         .withColumn("batch", F.lit("initial")).write.mode("overwrite").partitionBy("batch")
-         .parquet(done_path))
-    done = S.read_partitioned(spark, done_path, INDEX_SCHEMA)
-    intent = S.read_partitioned(spark, intent_path, INDEX_SCHEMA)
-    unfinished = intent.join(done.select("batch").distinct(), "batch", "left_anti")
-    if unfinished.limit(1).count() == 0:
-        return done.select("file_path")
-    landed = (read_log(spark, log_path).select(F.col("_source_file").alias("file_path"))
-              .join(unfinished.select("file_path").distinct(), "file_path", "left_semi").distinct())
-    return done.select("file_path").unionByName(landed)
+
+def read_manifests(spark: SparkSession, log_path: str, batches: list) -> DataFrame:
+    """Files seen by the given batches."""
+    if not batches:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(*[f"{log_path}/manifests/{b}" for b in batches])
+
+
+def loaded_files(spark: SparkSession, log_path: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Paths of the files in the log; its own batches answer from their manifests."""
+    batches = S.finished_batches(spark, f"{log_path}/rows")
+    files = read_manifests(spark, log_path, batches).where(F.col("status") == "loaded").select("file_path")
+    return files if earlier is None else files.unionByName(earlier.select(F.col("_source_file").alias("file_path")))
+
+
+def rejected_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """Paths of the files that any run refused for a malformed value."""
+    batches = S.finished_batches(spark, f"{log_path}/manifests")
+    return read_manifests(spark, log_path, batches).where(F.col("status") == "rejected").select("file_path").distinct()
 
 
 def ingest_landing_files(spark: SparkSession, landing: DataFrame, log_path: str,
-                         file_col: str = "file_path", index_path: str | None = None) -> IngestResult:
-    """Append every landing file not yet in the log, exactly once, typed; report rejects.
+                         file_col: str = "file_path", earlier: DataFrame | None = None) -> IngestResult:
+    """Add every landing file not yet in the log, exactly once, typed; report rejects.
 
-    With ``index_path`` the loaded files come from the loaded-file index
-    instead of a scan of the whole log's ``_source_file`` column.
+    ``earlier`` holds the rows of a log that this one continues; they are
+    only read.
     """
-    checkpoint_root(spark)
-    S.ensure_table(spark, log_path, EVENT_SCHEMA, LOG_DATE)
-    loaded = loaded_files_from_index(spark, log_path, index_path) if index_path else None
-    manifest = file_manifest(landing, read_log(spark, log_path), file_col, loaded).checkpoint(eager=True)
+    batch = f"batch=b{uuid.uuid4().hex}"
+    (file_manifest(landing, None, file_col, loaded_files(spark, log_path, earlier))
+     .write.parquet(f"{log_path}/manifests/{batch}"))
+    # Read back from its files, the manifest has a known size. Spark can then
+    # broadcast it when it is small, and leave the landing rows where they are.
+    manifest = read_manifests(spark, log_path, [batch])
     to_load = manifest.where(F.col("status") == "loaded").select(F.col("file_path").alias(file_col))
-    batch = uuid.uuid4().hex
-    if index_path:
-        (to_load.select(F.col(file_col).alias("file_path")).withColumn("batch", F.lit(batch))
-         .write.mode("append").partitionBy("batch").parquet(f"{index_path}/intent"))
     rows = landing.join(to_load, file_col, "left_semi").select(*C.typed_columns(file_col))
-    S.append_rows(rows, log_path, EVENT_SCHEMA, LOG_DATE, LOG_SORT)
-    if index_path:
-        (to_load.select(F.col(file_col).alias("file_path")).withColumn("batch", F.lit(batch))
-         .write.mode("append").partitionBy("batch").parquet(f"{index_path}/done"))
-    appended = read_log(spark, log_path).join(
-        to_load.withColumnRenamed(file_col, "_source_file"), "_source_file", "left_semi")
-    return IngestResult(manifest=manifest, appended=appended.select(*EVENT_SCHEMA.fieldNames()))
+    S.append_rows(rows, f"{log_path}/rows/{batch}", EVENT_SCHEMA, LOG_DATE, LOG_SORT)
+    return IngestResult(manifest=manifest, appended=_read_batches(spark, f"{log_path}/rows", [batch]))
 
 
-def ingest_raw_folder(spark: SparkSession, raw_path: str, log_path: str,
-                      index_path: str | None = None, fmt: str = "csv") -> IngestResult:
+def ingest_raw_folder(spark: SparkSession, raw_path: str, log_path: str, fmt: str = "csv") -> IngestResult:
     """Load a folder (or glob) of raw landing files into the event log, each file once.
 
     Each row's source path comes from the file reader, so reruns over a
     growing landing folder add only the files that are new.
     """
     landing = S.scan_raw_files(spark, raw_path, fmt)
-    return ingest_landing_files(spark, landing, log_path, index_path=index_path)
-
-
-def log_working_copy(spark: SparkSession, folder: str, name: str) -> str:
-    """A writable copy of the stored event log, laid out as the log is.
-
-    Source folders are read-only; the ingest appends to this copy.
-    """
-    path = work_location(spark, name)
-    S.write_partitioned_sorted(S.conform_to(c.events(spark, folder), EVENT_SCHEMA),
-                               path, LOG_DATE, LOG_SORT)
-    return path
+    return ingest_landing_files(spark, landing, log_path)
 
 
 def ingest_landing_files_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows one ingest run appends to (a copy of) the stored event log."""
-    log_path = log_working_copy(spark, folder, "ingest-log")
-    return ingest_landing_files(spark, c.landing(spark, folder), log_path).appended
+    """Rows one ingest run adds to the stored event log."""
+    log_path = work_location(spark, "ingest-log")
+    return ingest_landing_files(spark, c.landing(spark, folder), log_path, earlier=c.events(spark, folder)).appended
 
 
 def ingest_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,16 +142,23 @@ def ingest_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return file_manifest(c.landing(spark, folder), c.events(spark, folder))
 
 
+def _log_with_new_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored event log and the rows of the landing files it lacks."""
+    log_path, stored = work_location(spark, name), c.events(spark, folder)
+    ingest_landing_files(spark, c.landing(spark, folder), log_path, earlier=stored)
+    return read_log(spark, log_path, stored)
+
+
 def landing_to_trip_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest new landing files, then rebuild the bus mart for February and March 2022."""
-    log_path = log_working_copy(spark, folder, "l2t-log")
-    ingest_landing_files(spark, c.landing(spark, folder), log_path)
-    target = TM.working_copy(spark, folder, "l2t-mart")
+    """Ingest new landing files, then rebuild the bus mart for February and March 2022.
+
+    Returns those months; rejected files stand in the log's manifests.
+    """
+    log = _log_with_new_files(spark, folder, "l2t-log")
+    target = work_location(spark, "l2t-mart")
     mode = I.RunMode(start_date="2022-02-01", end_date="2022-03-31")
-    TM.refresh_trip_mart(spark, read_log(spark, log_path), target, mode,
-                         loaded_at="2022-04-01 00:00:00")
-    return TM.read_mart(spark, target).where(
-        F.col("fecha_viaje").between(F.lit("2022-02-01").cast("date"), F.lit("2022-03-31").cast("date")))
+    TM.refresh_trip_mart(spark, log, target, mode, loaded_at="2022-04-01 00:00:00")
+    return TM.read_mart(spark, target)
 
 
 def landing_to_user_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,13 +166,11 @@ def landing_to_user_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the 2022-03-31 snapshot.
     """
-    log_path = log_working_copy(spark, folder, "l2u-log")
-    ingest_landing_files(spark, c.landing(spark, folder), log_path)
+    log = _log_with_new_files(spark, folder, "l2u-log")
     daily_path = work_location(spark, "l2u-daily")
     cum_path = work_location(spark, "l2u-cumulative")
     U.seed_cumulative(spark, c.card_history(spark, folder), cum_path)
-    U.catch_up(spark, read_log(spark, log_path), daily_path, cum_path, c.INITIAL_LOAD_DATE,
-               "2022-03-31")
+    U.catch_up(spark, log, daily_path, cum_path, c.INITIAL_LOAD_DATE, "2022-03-31")
     return U.snapshot(spark, cum_path, "2022-03-31")
 
 
@@ -190,15 +185,13 @@ def repair_user_history_from_date(spark: SparkSession, folder: str) -> DataFrame
     the new files, and the snapshots from that date on are rebuilt from the
     old snapshot of the day before.
     """
-    log_path = log_working_copy(spark, folder, "repair-log")
     daily_path = work_location(spark, "repair-daily")
     cum_path = work_location(spark, "repair-cumulative")
-    U.write_daily(spark, read_log(spark, log_path), daily_path, c.MONTH_START, c.MONTH_END)
     U.seed_cumulative(spark, c.card_history(spark, folder), cum_path)
-    U.advance_cumulative(spark, daily_path, cum_path, c.MONTH_START, c.MONTH_END)
-    ingest_landing_files(spark, c.landing(spark, folder), log_path)
-    U.write_daily(spark, read_log(spark, log_path), daily_path, REPAIR_DATE, c.MONTH_END)
-    U.advance_cumulative(spark, daily_path, cum_path, REPAIR_DATE, c.MONTH_END)
+    U.catch_up(spark, c.events(spark, folder), daily_path, cum_path, c.MONTH_START, c.MONTH_END)
+    log = _log_with_new_files(spark, folder, "repair-log")
+    U.refresh_user_marts(spark, log, daily_path, cum_path,
+                         I.RunMode(start_date=REPAIR_DATE, end_date=c.MONTH_END))
     return U.snapshot(spark, cum_path, REPAIR_DATE, c.MONTH_END)
 
 

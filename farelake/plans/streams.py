@@ -16,15 +16,11 @@ from farelake.streaming import jobs as J
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows appended to (a copy of) the event log by the streaming ingest."""
-    log_path = G.log_working_copy(spark, folder, "stream-log")
+    """Rows the streaming ingest adds to the stored event log."""
     base = work_location(spark, "stream-ingest")
     landing = J.table_stream(spark, folder, "tap_landing", LANDING_SCHEMA)
-    J.stream_ingest_landing(spark, landing, log_path, f"{base}/manifest", f"{base}/checkpoint",
-                            index_path=f"{base}/loaded-index")
-    before = c.events(spark, folder).select("_source_file").distinct()
-    appended = G.read_log(spark, log_path).join(before, "_source_file", "left_anti")
-    return appended.select(*EVENT_SCHEMA.fieldNames())
+    J.stream_ingest_landing(spark, landing, f"{base}/log", f"{base}/checkpoint", c.events(spark, folder))
+    return G.read_log(spark, f"{base}/log")
 
 
 def stream_validate_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,16 +35,16 @@ def stream_trips_per_bus_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly bus aggregates over every trip of the streamed event log."""
     base = work_location(spark, "stream-bus-hour")
     events = J.table_stream(spark, folder, "tap_events", EVENT_SCHEMA)
-    J.stream_trips_per_bus_hour(spark, events, f"{base}/state", f"{base}/checkpoint")
-    return J.bus_hour_report(spark, f"{base}/state")
+    J.stream_trips_per_bus_hour(spark, events, f"{base}/totals", f"{base}/checkpoint")
+    return J.bus_hour_report(spark, f"{base}/totals")
 
 
 def stream_daily_active_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct travelling cards and trips per day over the streamed event log."""
     base = work_location(spark, "stream-daily-cards")
     events = J.table_stream(spark, folder, "tap_events", EVENT_SCHEMA)
-    J.stream_daily_active_cards(spark, events, f"{base}/state", f"{base}/checkpoint")
-    return J.daily_active_report(spark, f"{base}/state")
+    J.stream_daily_active_cards(spark, events, f"{base}/totals", f"{base}/checkpoint")
+    return J.daily_active_report(spark, f"{base}/totals")
 
 
 STREAM_TRIPS_PER_BUS_HOUR_SQL = """

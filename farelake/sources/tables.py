@@ -8,6 +8,9 @@ overwrite), so rerunning a job changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,13 +76,54 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as the cluster's Hadoop settings see them."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = _hadoop(spark, path)
     return bool(fs.exists(jpath))
 
 
+def finished_batches(spark: SparkSession, path: str) -> list:
+    """Names of the ``batch=...`` folders under ``path`` that were written to the end.
+
+    Spark puts a ``_SUCCESS`` file into a folder once all its files are in
+    place, so a write that was stopped, at any point, is left out.
+    """
+    jpath, fs = _hadoop(spark, f"{path}/batch=*/_SUCCESS")
+    return sorted(found.getPath().getParent().getName() for found in fs.globStatus(jpath) or [])
+
+
+def start_window(spark: SparkSession, path: str, start, end) -> str:
+    """Note, before writing, that the dates [start, end] of a table are being loaded.
+
+    Returns the note's name for ``finish_window``. The notes are empty files
+    in the table's ``_windows`` folder, which table reads skip.
+    """
+    name = f"{start}_{end}_{uuid.uuid4().hex}"
+    jpath, fs = _hadoop(spark, f"{path}/_windows/{name}.started")
+    fs.create(jpath).close()
+    return name
+
+
+def finish_window(spark: SparkSession, path: str, name: str) -> None:
+    """Note that a window's dates are all written."""
+    jpath, fs = _hadoop(spark, f"{path}/_windows/{name}.finished")
+    fs.create(jpath).close()
+
+
+def unfinished_windows(spark: SparkSession, path: str) -> dict:
+    """Name -> (start, end) of the loads that were stopped before all their dates were written."""
+    jpath, fs = _hadoop(spark, f"{path}/_windows/*")
+    names = {found.getPath().getName() for found in fs.globStatus(jpath) or []}
+    started = sorted(n.removesuffix(".started") for n in names if n.endswith(".started"))
+    return {n: tuple(dt.date.fromisoformat(d) for d in n.split("_")[:2])
+            for n in started if f"{n}.finished" not in names}
+
+
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order columns to a table's schema, by name."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -134,12 +178,9 @@ def existing_partition_dates(spark: SparkSession, path: str, schema: T.StructTyp
     Read from one directory listing, not a Spark job.  A directory emptied
     earlier counts too, which only means it is emptied again.
     """
-    import datetime as dt
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = _hadoop(spark, path)
     lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     prefix = f"{partition_col}="
     found = []

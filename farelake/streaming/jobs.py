@@ -7,39 +7,24 @@ Design:
   are decided inside one batch with the batch operators; progress lives in
   the stream checkpoint and every batch write is idempotent (a replayed
   batch overwrites its own output or finds its files already loaded).
-* Event aggregates keep exact state at a fine grain (per group and card)
-  in the state store, in update mode.  Each micro-batch upserts the changed
-  rows into a date-partitioned table, rewriting only the dates it touched;
-  reports roll that table up.  No watermark is set, so a tap is never
-  dropped for being late; it updates its own hour and date.
+* Event aggregates store each micro-batch's totals per group and card under
+  the batch's number, and reports add them up. No batch rewrites another's
+  files, distinct cards stay exact, and a late tap counts in its own hour
+  and date however old it is.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.time import as_date, floor_to_hour
+from farelake.functions.time import floor_to_hour
 from farelake.operators import conform as C
 from farelake.operators.marts import trips
 from farelake.plans import ingest as G
 from farelake.sources import tables as S
 
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state on local disk (RocksDB) unless the session chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over one table stored as ``<folder>/<name>.parquet``, a file or a directory of part files.
@@ -77,49 +62,24 @@ def run_stream(stream_writer, processing_time: str | None = None):
     return None
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
-                  keys: list, date_col: str, sort_col: str | None) -> None:
-    """Replace rows with the same key (NULLs equal) and add new ones, rewriting only touched dates."""
-    updates = S.conform_to(updates, schema).checkpoint(eager=True)
-    dates = [r[0] for r in updates.select(date_col).distinct().collect()]
-    if not dates:
-        return
-    S.ensure_table(spark, path, schema, date_col)
-    known = [d for d in dates if d is not None]
-    has_null = len(known) < len(dates)
-    current = S.read_partitioned(spark, path, schema)
-    in_touched = F.col(date_col).isin([as_date(d) for d in known]) if known else F.lit(False)
-    if has_null:
-        in_touched = in_touched | F.col(date_col).isNull()
-    touched = current.where(in_touched)
-    kept = touched.join(updates, _null_safe_keys(touched, updates, keys), "left_anti")
-    merged = kept.unionByName(updates)
-    lo = min(known) if known else "1900-01-01"
-    hi = max(known) if known else "1900-01-01"
-    S.replace_date_partitions(spark, merged, path, schema, date_col, sort_col, lo, hi,
-                              dates=known, include_null=has_null)
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store one micro-batch's result under its number; a repeated batch replaces only itself."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 # ---------------------------------------------------------------- landing files
 
 def stream_ingest_landing(spark: SparkSession, landing_stream: DataFrame, log_path: str,
-                          manifest_path: str, checkpoint: str, index_path: str | None = None,
+                          checkpoint: str, earlier: DataFrame | None = None,
                           processing_time: str | None = None):
     """Continuously load landing files into the event log, each file once.
 
-    Each batch runs the load-once ingest against the current log and writes
-    its file manifest (status per file, rejected files reported) under its
-    batch id.  With ``index_path`` a batch learns the loaded files from the
-    loaded-file index instead of scanning the log.
+    Each micro-batch runs the load-once ingest, which keeps its file
+    manifest (rejected files included) in the log. A batch repeated after a
+    stop finds its files loaded, or loads them whole.
     """
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        result = G.ingest_landing_files(spark, batch, log_path, index_path=index_path)
-        (result.manifest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(manifest_path))
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        G.ingest_landing_files(spark, batch, log_path, earlier=earlier)
 
     return run_stream(landing_stream.writeStream.foreachBatch(load_batch)
                       .option("checkpointLocation", checkpoint),
@@ -138,9 +98,7 @@ def stream_validate_landing(spark: SparkSession, landing_stream: DataFrame, out_
                             checkpoint: str, processing_time: str | None = None):
     """Continuously record malformed raw values per file, column and value."""
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        (C.validate_landing_rows(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out_path))
+        write_batch(C.validate_landing_rows(batch), batch_id, out_path)
 
     return run_stream(landing_stream.writeStream.foreachBatch(check_batch)
                       .option("checkpointLocation", checkpoint),
@@ -148,8 +106,7 @@ def stream_validate_landing(spark: SparkSession, landing_stream: DataFrame, out_
 
 
 def read_validation(spark: SparkSession, out_path: str) -> DataFrame:
-    with_batch = T.StructType(VALIDATION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    rows = S.read_partitioned(spark, out_path, with_batch)
+    rows = S.read_partitioned(spark, out_path, VALIDATION_SCHEMA)
     return (rows.groupBy("file_path", "column_name", "raw_value")
             .agg(F.sum("rows").cast("long").alias("rows")))
 
@@ -172,36 +129,32 @@ BUS_CARD_KEYS = ["id_transporte", "id_ruta", "tipo_transporte", "latitude", "lon
                  "hora_viaje", "fecha_viaje", "card"]
 
 
-def stream_trips_per_bus_hour(spark: SparkSession, events_stream: DataFrame, state_path: str,
+def stream_trips_per_bus_hour(spark: SparkSession, events_stream: DataFrame, totals_path: str,
                               checkpoint: str, processing_time: str | None = None):
-    """Maintain per (bus hour group, card) revenue and trips as taps stream in."""
-    use_rocksdb_state(spark)
-    t = trips(events_stream).select(
-        F.col("idsam").alias("id_transporte"), F.col("idrutaestacion").alias("id_ruta"),
-        F.col("tipotransporte").alias("tipo_transporte"), "latitude", "longitude",
-        floor_to_hour("fechahoraevento").alias("hora_viaje"),
-        F.col("fecha_evento").alias("fecha_viaje"), F.col("serialtarjeta").alias("card"),
-        "montoevento")
-    agg = (t.groupBy(*BUS_CARD_KEYS)
-           .agg(F.sum(F.col("montoevento").cast("long")).alias("revenue"),
-                F.count(F.lit(1)).alias("trips")))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(spark, batch, state_path, BUS_CARD_SCHEMA, BUS_CARD_KEYS, "fecha_viaje",
-                      "hora_viaje")
-
-    return run_stream(agg.writeStream.outputMode("update").foreachBatch(merge)
+    """Store revenue and trips per bus hour group and card of each micro-batch of taps."""
+    def totals(batch: DataFrame, batch_id: int) -> None:
+        t = trips(batch).select(
+            F.col("idsam").alias("id_transporte"), F.col("idrutaestacion").alias("id_ruta"),
+            F.col("tipotransporte").alias("tipo_transporte"), "latitude", "longitude",
+            floor_to_hour("fechahoraevento").alias("hora_viaje"),
+            F.col("fecha_evento").alias("fecha_viaje"), F.col("serialtarjeta").alias("card"),
+            "montoevento")
+        write_batch(t.groupBy(*BUS_CARD_KEYS)
+                    .agg(F.sum(F.col("montoevento").cast("long")).alias("revenue"),
+                         F.count(F.lit(1)).alias("trips")), batch_id, totals_path)
+
+    return run_stream(events_stream.writeStream.foreachBatch(totals)
                       .option("checkpointLocation", checkpoint),
                       processing_time)
 
 
-def bus_hour_report(spark: SparkSession, state_path: str) -> DataFrame:
-    """The hourly bus aggregates from the maintained (group, card) table."""
-    rows = S.read_partitioned(spark, state_path, BUS_CARD_SCHEMA)
+def bus_hour_report(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The hourly bus aggregates; a card seen in several micro-batches counts once."""
+    rows = S.read_partitioned(spark, totals_path, BUS_CARD_SCHEMA)
     keys = [k for k in BUS_CARD_KEYS if k != "card"]
     return (rows.groupBy(*keys)
             .agg(F.sum("revenue").cast("double").alias("total_recaudado"),
-                 F.count("card").alias("cantidad_tarjetas"),
+                 F.count_distinct("card").alias("cantidad_tarjetas"),
                  F.sum("trips").cast("long").alias("cantidad_viajes")))
 
 
@@ -212,25 +165,20 @@ DAY_CARD_SCHEMA = T.StructType([
 ])
 
 
-def stream_daily_active_cards(spark: SparkSession, events_stream: DataFrame, state_path: str,
+def stream_daily_active_cards(spark: SparkSession, events_stream: DataFrame, totals_path: str,
                               checkpoint: str, processing_time: str | None = None):
-    """Maintain trips per (date, card) as taps stream in; a day's card set is spread
-    over the state store by card, never held in one state row."""
-    use_rocksdb_state(spark)
-    agg = (trips(events_stream).where(F.col("fecha_evento").isNotNull())
-           .groupBy("fecha_evento", F.col("serialtarjeta").alias("card"))
-           .agg(F.count(F.lit(1)).alias("trips")))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(spark, batch, state_path, DAY_CARD_SCHEMA, ["fecha_evento", "card"],
-                      "fecha_evento", "card")
-
-    return run_stream(agg.writeStream.outputMode("update").foreachBatch(merge)
+    """Store trips per date and card of each micro-batch of taps."""
+    def totals(batch: DataFrame, batch_id: int) -> None:
+        write_batch(trips(batch).where(F.col("fecha_evento").isNotNull())
+                    .groupBy("fecha_evento", F.col("serialtarjeta").alias("card"))
+                    .agg(F.count(F.lit(1)).alias("trips")), batch_id, totals_path)
+
+    return run_stream(events_stream.writeStream.foreachBatch(totals)
                       .option("checkpointLocation", checkpoint),
                       processing_time)
 
 
-def daily_active_report(spark: SparkSession, state_path: str) -> DataFrame:
-    rows = S.read_partitioned(spark, state_path, DAY_CARD_SCHEMA)
+def daily_active_report(spark: SparkSession, totals_path: str) -> DataFrame:
+    rows = S.read_partitioned(spark, totals_path, DAY_CARD_SCHEMA)
     return (rows.groupBy("fecha_evento")
-            .agg(F.count("card").alias("cards"), F.sum("trips").cast("long").alias("trips")))
+            .agg(F.count_distinct("card").alias("cards"), F.sum("trips").cast("long").alias("trips")))

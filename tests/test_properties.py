@@ -82,30 +82,25 @@ def test_incremental_refresh_skips_empty_days_and_stops_at_today(spark, sf0001,
 
 
 def test_ingest_rerun_appends_nothing(spark, sf0001, scratch):
-    log = os.path.join(scratch, "log")
-    S.write_partitioned_sorted(S.conform_to(c.events(spark, sf0001), EVENT_SCHEMA), log,
-                               "fecha_evento", "fechahoraevento")
-    first = G.ingest_landing_files(spark, c.landing(spark, sf0001), log)
+    log, events = os.path.join(scratch, "log"), c.events(spark, sf0001)
+    first = G.ingest_landing_files(spark, c.landing(spark, sf0001), log, earlier=events)
     assert first.appended.count() > 0
-    assert first.rejected_files().count() >= 0
-    second = G.ingest_landing_files(spark, c.landing(spark, sf0001), log)
+    assert _same(G.rejected_files(spark, log), first.rejected_files())
+    second = G.ingest_landing_files(spark, c.landing(spark, sf0001), log, earlier=events)
     assert second.appended.count() == 0
     assert second.manifest.where(F.col("status") == "loaded").count() == 0
+    assert G.read_log(spark, log, events).count() == events.count() + first.appended.count()
 
 
 def test_stream_restart_loads_no_file_twice(spark, sf0001, scratch):
-    log = os.path.join(scratch, "log")
-    S.write_partitioned_sorted(S.conform_to(c.events(spark, sf0001), EVENT_SCHEMA), log,
-                               "fecha_evento", "fechahoraevento")
-    before = G.read_log(spark, log).count()
+    log, events = os.path.join(scratch, "log"), c.events(spark, sf0001)
     ck = os.path.join(scratch, "ck")
     for _ in range(2):
         stream = J.table_stream(spark, sf0001, "tap_landing", LANDING_SCHEMA)
-        J.stream_ingest_landing(spark, stream, log, os.path.join(scratch, "manifest"), ck)
-    appended = G.read_log(spark, log).count() - before
-    expected = (G.file_manifest(c.landing(spark, sf0001), c.events(spark, sf0001))
+        J.stream_ingest_landing(spark, stream, log, ck, events)
+    expected = (G.file_manifest(c.landing(spark, sf0001), events)
                 .where(F.col("status") == "loaded").agg(F.sum("lines")).first()[0] or 0)
-    assert appended == expected
+    assert G.read_log(spark, log).count() == expected
 
 
 def _plan(df) -> str:
@@ -114,8 +109,7 @@ def _plan(df) -> str:
 
 def test_partition_and_predicate_pushdown(spark, sf0001, scratch):
     log = os.path.join(scratch, "log")
-    S.write_partitioned_sorted(S.conform_to(c.events(spark, sf0001), EVENT_SCHEMA), log,
-                               "fecha_evento", "fechahoraevento")
+    S.append_rows(c.events(spark, sf0001), f"{log}/rows/batch=b0", EVENT_SCHEMA, "fecha_evento", "fechahoraevento")
     mart = trips_per_bus_hour(G.read_log(spark, log), "2022-01-01", "2022-01-31", c.LOADED_AT)
     plan = _plan(mart)
     assert "PartitionFilters: [isnotnull(fecha_evento" in plan
@@ -136,42 +130,6 @@ def test_no_python_udfs_and_metrics_add_no_shuffle(spark, sf0001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def _log_copy(spark, folder, path):
-    S.write_partitioned_sorted(S.conform_to(c.events(spark, folder), EVENT_SCHEMA), path,
-                               "fecha_evento", "fechahoraevento")
-
-
-def test_loaded_file_index_survives_a_stop_during_the_append(spark, sf0001, scratch):
-    from farelake.operators import conform as C
-    landing = c.landing(spark, sf0001)
-    clean_log = os.path.join(scratch, "clean")
-    _log_copy(spark, sf0001, clean_log)
-    G.ingest_landing_files(spark, landing, clean_log)
-    expected = G.read_log(spark, clean_log)
-
-    log, index = os.path.join(scratch, "log"), os.path.join(scratch, "index")
-    _log_copy(spark, sf0001, log)
-    manifest = G.file_manifest(landing, G.read_log(spark, log))
-    todo = sorted(r.file_path for r in manifest.where(F.col("status") == "loaded").collect())
-    stopped_after, stopped_before = todo[:2], todo[2:4]
-    G.loaded_files_from_index(spark, log, index)
-    # A batch that appended its rows but stopped before recording them as done.
-    intent = spark.createDataFrame([(f, "b1") for f in stopped_after + stopped_before],
-                                   G.INDEX_SCHEMA)
-    intent.write.mode("append").partitionBy("batch").parquet(f"{index}/intent")
-    rows = landing.where(F.col("file_path").isin(stopped_after)).select(*C.typed_columns())
-    S.append_rows(rows, log, EVENT_SCHEMA, "fecha_evento", "fechahoraevento")
-
-    first = G.ingest_landing_files(spark, landing, log, index_path=index)
-    loaded_now = {r.file_path for r in first.manifest.where(F.col("status") == "loaded").collect()}
-    assert not loaded_now & set(stopped_after)
-    assert set(stopped_before) <= loaded_now
-    assert _same(G.read_log(spark, log), expected)
-    second = G.ingest_landing_files(spark, landing, log, index_path=index)
-    assert second.appended.count() == 0
-    assert _same(G.read_log(spark, log), expected)
-
-
 def test_catch_up_resumes_each_table_and_matches_one_backfill(spark, sf0001, scratch):
     events = c.events(spark, sf0001)
     daily, cum = os.path.join(scratch, "daily"), os.path.join(scratch, "cum")

@@ -114,12 +114,12 @@ def test_raw_folder_ingest_loads_only_new_files(spark, scratch):
     raw = os.path.join(scratch, "raw", "2022", "02", "01")
     os.makedirs(raw)
     _write(raw, "taps_000.csv", GOOD)
-    log, index = os.path.join(scratch, "log"), os.path.join(scratch, "index")
-    first = G.ingest_raw_folder(spark, os.path.join(scratch, "raw", "*", "*", "*"), log, index)
+    log = os.path.join(scratch, "log")
+    first = G.ingest_raw_folder(spark, os.path.join(scratch, "raw", "*", "*", "*"), log)
     assert first.appended.count() == 3
     _write(raw, "taps_001.csv", BAD)
     _write(raw, "taps_003.csv", GOOD[:1])
-    second = G.ingest_raw_folder(spark, os.path.join(scratch, "raw", "*", "*", "*"), log, index)
+    second = G.ingest_raw_folder(spark, os.path.join(scratch, "raw", "*", "*", "*"), log)
     assert second.appended.count() == 1
     assert [os.path.basename(r.file_path) for r in second.rejected_files().collect()] == ["taps_001.csv"]
     assert G.read_log(spark, log).count() == 4
