@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.common import number_rows, staged
@@ -35,7 +37,6 @@ def temperature(sources: DataFrame, entropy_share: float, most_repeats: float) -
         power = lambda x: F.pow(share, F.lit(x))
         row = sources.agg(*(f for x in exponents for f in (
             F.sum(power(x)), F.sum(power(x) * F.lit(x) * F.log(share)), F.max(F.pow(share, F.lit(x - 1))), F.min(F.pow(share, F.lit(x - 1)))))).first()
-        import math
         return [(math.log(row[i]) - row[i + 1] / row[i], row[i + 2] / row[i + 3]) for i in range(0, 4 * len(exponents), 4)]
 
     (own, _), (most, _) = measures([1.0, 0.0])
@@ -80,7 +81,6 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.5, most_repeats: float
     least = sources.agg(F.min(raw)).first()[0] or 1.0
     budget = sources.select(F.col("_source"), F.greatest(raw / F.lit(least), F.lit(1.0)).alias("repeats"), F.col("tokens").alias("source_tokens"))
     # The last pass: blocks in the order of its own permutation, until the rest of the budget is spent.
-    from pyspark.sql import Window
     passes = F.floor("repeats").cast("int")
     order = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", passes, F.lit(seed)), "_block")
     before = F.coalesce(F.sum("block_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

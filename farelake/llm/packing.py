@@ -54,8 +54,10 @@ class WordTokenizer:
         split = []
         for word in words:
             core = word.rstrip(punctuation)
-            plain = core.isalpha() and "\u03a3" not in core  # capital sigma has two lower-case forms
-            split.append((core.lower(), word[len(core):]) if plain else (word, ""))
+            lower = core.lower()
+            # Capital sigma has two lower-case forms; a dotted capital I becomes a letter and a mark.
+            plain = core.isalpha() and lower.isalpha() and "\u03a3" not in core
+            split.append((lower, word[len(core):]) if plain else (word, ""))
         new = {x for pair in split for x in pair if x not in self.parts}
         letters = [x for x in new if x.isalpha()]
         others = list(new.difference(letters))

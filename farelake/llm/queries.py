@@ -76,9 +76,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a digest of that in fixed formats, and all spans."""
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    by_kind = F.array_sort(F.transform(F.concat("known", "added"), lambda s: F.struct(
+        F.array_position(kinds, s["kind"]).alias("order"), s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
     return personal.personal_data(table(spark, folder, "documents")).select(
         "doc_id", *map(count, personal.KINDS), F.sha2(joined(F.col("known"), "kind", "start", "stop").cast("binary"), 256).alias("base_sha256"),
-        joined(F.concat("known", "added"), "kind", "start", "stop").alias("spans"))
+        joined(by_kind, "kind", "start", "stop").alias("spans"))
 
 
 def held_out() -> Column:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.common import staged
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
@@ -136,7 +138,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                             F.floor(F.log2(F.length(s["found"]))).cast("int").alias("class"), result["fit"].alias("fit"))
         return F.transform(spans, test)
 
-    found = staged_spans(found.select(id_column, "known", tested("words").alias("words")))
+    found = staged(found.select(id_column, "known", tested("words").alias("words")), "secrets")
     limits = fit_limits(found.select(F.explode("words").alias("w")).select("w.*"))
     # One row with a map of a few dozen classes, joined to every document.
     limit = limits.agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "encoding", "class"), "limit"))).alias("limits"))
@@ -150,12 +152,6 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         id_column, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), kind(s).alias("kind"))).alias("spans"))
 
 
-def staged_spans(found: DataFrame) -> DataFrame:
-    from farelake.llm.common import staged
-
-    return staged(found, "secrets")
-
-
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by ``[secret]``; overlapping spans count as one."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))

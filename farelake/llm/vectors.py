@@ -147,6 +147,7 @@ class KMeansTree:
 
     @staticmethod
     def _split(rows: np.ndarray, branches: int, draw: np.random.Generator) -> list[np.ndarray]:
+        branches = min(branches, len(rows))
         centres = rows[draw.choice(len(rows), branches, replace=False)]
         for _ in range(10):
             own = ((centres ** 2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
@@ -168,16 +169,20 @@ class KMeansTree:
                 todo += [(child, at[own == k]) for k, child in enumerate(below)]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first: the open node with the largest product comes next."""
-        products, found, queue = self.centres @ query, [], [(0.0, 0)]
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, most: int, held: np.ndarray | None = None, need: int = 0) -> list[int]:
+        """The first ``most`` leaves, best bin first: the open node with the largest product comes next.
+
+        With ``held``, the rows in each leaf, more leaves follow until ``need`` rows are reached.
+        """
+        products, found, queue, rows = self.centres @ query, [], [(0.0, 0)], 0
+        while queue and (len(found) < most or rows < need):
             node = heapq.heappop(queue)[1]
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-products[child], child))
             else:
                 found.append(self.leaf[node])
+                rows += need if held is None else held[self.leaf[node]]
         return found
 
 
@@ -222,7 +227,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     A k-means tree is fitted on at most about ``sample_rows`` rows; every row
     is then filed under a leaf. A query visits leaves best bin first, as many
-    as gave ``recall`` on the sample. Large leaves are searched in blocks.
+    as gave ``recall`` on the sample, and more while they hold too few rows.
+    Large leaves are searched in blocks.
     ``is_query`` marks the queries among the rows; a row is no neighbour of
     its own id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. Vectors that are null, zero or hold
@@ -248,13 +254,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.visits(q, most) for q in matrix(batch.column("vector"))]
+            leaves = [tree.visits(q, most, held, k + 1) for q in matrix(batch.column("vector"))]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
     kind = dict(vectors.dtypes)[vector_column]
     rows = rows.where(F.size("vector") == width)
     filed = staged(rows.select("id", "vector").mapInArrow(file, f"id long, vector {kind}, leaf int"), "vector-leaves")
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    sizes = filed.groupBy("leaf").agg(F.count("*").alias("n"), F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    held = np.zeros(tree.leaves, np.int64)
+    for r in sizes.collect():
+        held[r["leaf"]] = r["n"]
+    blocks = sizes.select("leaf", "blocks")
     stored = filed.join(F.broadcast(blocks), "leaf").select("id", "vector", "leaf", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
     routed = rows.where("asks").select("id", "vector").mapInArrow(route, f"id long, vector {kind}, leaves array<int>")
     asked = (routed.select("id", "vector", F.explode("leaves").alias("leaf")).join(F.broadcast(blocks), "leaf")
