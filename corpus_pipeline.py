@@ -10,7 +10,7 @@ from farelake.llm.common import staged, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; rows without an id stay."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     rejected = quality.quality_scores(docs, labels).where(F.col("score") < queries.GOOD).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
@@ -23,11 +23,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts; every document stays."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans"))
-    text = F.when(F.col("_spans").isNotNull(), secrets.redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    clean = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace credentials in the texts; every document stays.
+
+    Spans are matched by id and text, so that rows without an id, or with a
+    repeated one, get their own.
+    """
+    key = F.sha2(F.concat_ws(":", "doc_id", "text"), 256)
+    spans = (secrets.find_secrets(docs.select(key.alias("key"), "text"), "key").where(F.size("spans") > 0)
+             .groupBy("key").agg(F.first("spans").alias("spans")).alias("found"))
+    own, found = docs.alias("own"), F.col("found.spans")
+    text = F.when(found.isNotNull(), secrets.redacted(F.col("own.text"), found)).otherwise(F.col("own.text"))
+    changed = {"text": text, "n_chars": F.when(found.isNotNull(), F.length(text)).otherwise(F.col("own.n_chars")).cast(docs.schema["n_chars"].dataType)}
+    return (own.join(spans, F.sha2(F.concat_ws(":", "own.doc_id", "own.text"), 256) == F.col("found.key"), "left")
+            .select(*(changed.get(c, F.col(f"own.`{c}`")).alias(c) for c in docs.columns)))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
