@@ -142,7 +142,7 @@ def ingest_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return file_manifest(c.landing(spark, folder), c.events(spark, folder))
 
 
-def _log_with_new_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def log_with_new_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored event log and the rows of the landing files it lacks."""
     log_path, stored = work_location(spark, name), c.events(spark, folder)
     ingest_landing_files(spark, c.landing(spark, folder), log_path, earlier=stored)
@@ -154,7 +154,7 @@ def landing_to_trip_mart(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns those months; rejected files stand in the log's manifests.
     """
-    log = _log_with_new_files(spark, folder, "l2t-log")
+    log = log_with_new_files(spark, folder, "l2t-log")
     target = work_location(spark, "l2t-mart")
     mode = I.RunMode(start_date="2022-02-01", end_date="2022-03-31")
     TM.refresh_trip_mart(spark, log, target, mode, loaded_at="2022-04-01 00:00:00")
@@ -166,7 +166,7 @@ def landing_to_user_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the 2022-03-31 snapshot.
     """
-    log = _log_with_new_files(spark, folder, "l2u-log")
+    log = log_with_new_files(spark, folder, "l2u-log")
     daily_path = work_location(spark, "l2u-daily")
     cum_path = work_location(spark, "l2u-cumulative")
     U.seed_cumulative(spark, c.card_history(spark, folder), cum_path)
@@ -177,22 +177,31 @@ def landing_to_user_history(spark: SparkSession, folder: str) -> DataFrame:
 REPAIR_DATE = "2022-01-20"
 
 
-def repair_user_history_from_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild January snapshots from 2022-01-20 after late taps are ingested.
+def _reload_january_history(spark: SparkSession, folder: str, name: str, start: str, end: str) -> DataFrame:
+    """Reload daily activity of [start, end] with late taps, and the snapshots it changes.
 
-    The old state is the January history built from the stored log alone;
-    daily activity from the repair date on is recomputed from the log plus
-    the new files, and the snapshots from that date on are rebuilt from the
-    old snapshot of the day before.
+    The old state is the January history built from the stored log alone.
+    Daily activity of the range is recomputed from the log plus the new
+    files, and all snapshots from ``start`` on are rebuilt from the old one
+    of the day before.
     """
-    daily_path = work_location(spark, "repair-daily")
-    cum_path = work_location(spark, "repair-cumulative")
+    daily_path = work_location(spark, f"{name}-daily")
+    cum_path = work_location(spark, f"{name}-cumulative")
     U.seed_cumulative(spark, c.card_history(spark, folder), cum_path)
     U.catch_up(spark, c.events(spark, folder), daily_path, cum_path, c.MONTH_START, c.MONTH_END)
-    log = _log_with_new_files(spark, folder, "repair-log")
-    U.refresh_user_marts(spark, log, daily_path, cum_path,
-                         I.RunMode(start_date=REPAIR_DATE, end_date=c.MONTH_END))
-    return U.snapshot(spark, cum_path, REPAIR_DATE, c.MONTH_END)
+    log = log_with_new_files(spark, folder, f"{name}-log")
+    U.refresh_user_marts(spark, log, daily_path, cum_path, I.RunMode(start_date=start, end_date=end))
+    return U.snapshot(spark, cum_path, start, c.MONTH_END)
+
+
+def repair_user_history_from_date(spark: SparkSession, folder: str) -> DataFrame:
+    """January snapshots from 2022-01-20 on, rebuilt after late taps are ingested."""
+    return _reload_january_history(spark, folder, "repair", REPAIR_DATE, c.MONTH_END)
+
+
+def load_custom_range_user_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """January snapshots from 2022-01-25 on, after daily activity up to 2022-01-29 is reloaded."""
+    return _reload_january_history(spark, folder, "custom-range", "2022-01-25", "2022-01-29")
 
 
 def _typed_landing_sql() -> str:
@@ -228,18 +237,20 @@ loaded AS (SELECT DISTINCT _source_file FROM tap_events),
 appended AS (SELECT * FROM typed WHERE _source_file NOT IN (SELECT _source_file FROM loaded))"""
 
 
-CONFORM_EVENTS_SQL = f"WITH {_typed_landing_sql()} SELECT * FROM typed"
+TYPED_LANDING_SQL = _typed_landing_sql()
+
+CONFORM_EVENTS_SQL = f"WITH {TYPED_LANDING_SQL} SELECT * FROM typed"
 
-INGEST_LANDING_FILES_SQL = f"WITH {_typed_landing_sql()} SELECT * FROM appended"
+INGEST_LANDING_FILES_SQL = f"WITH {TYPED_LANDING_SQL} SELECT * FROM appended"
 
-INGEST_FILE_MANIFEST_SQL = f"""WITH {_typed_landing_sql()}
+INGEST_FILE_MANIFEST_SQL = f"""WITH {TYPED_LANDING_SQL}
 SELECT file_path, COUNT(*) AS lines,
   CASE WHEN file_path IN (SELECT _source_file FROM loaded) THEN 'already_loaded'
        WHEN file_path IN (SELECT file_path FROM bad_files) THEN 'rejected' ELSE 'loaded' END AS status
 FROM tap_landing GROUP BY file_path
 """
 
-VALIDATE_LANDING_ROWS_SQL = f"""WITH {_typed_landing_sql()},
+VALIDATE_LANDING_ROWS_SQL = f"""WITH {TYPED_LANDING_SQL},
 cells AS (
   SELECT file_path, 'montoevento' AS column_name, montoevento AS raw_value FROM flagged
     WHERE montoevento IS NOT NULL AND NOT COALESCE(regexp_full_match(montoevento, '-?[0-9]+')
@@ -267,7 +278,7 @@ cells AS (
 SELECT file_path, column_name, raw_value, COUNT(*) AS rows FROM cells GROUP BY 1, 2, 3
 """
 
-LANDING_TO_TRIP_MART_SQL = f"""WITH {_typed_landing_sql()},
+LANDING_TO_TRIP_MART_SQL = f"""WITH {TYPED_LANDING_SQL},
 log AS (SELECT * FROM tap_events UNION ALL SELECT * FROM appended)
 SELECT idsam AS id_transporte, idrutaestacion AS id_ruta, tipotransporte AS tipo_transporte,
        latitude, longitude, date_trunc('hour', fechahoraevento) AS hora_viaje, fecha_evento AS fecha_viaje,

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tap_landing", "tap_events", "bus_hour_trips", "card_history", "starter_ids", "documents"]
+TABLES = ["tap_landing", "tap_events", "tap_archive", "bus_hour_trips", "card_history", "starter_ids", "documents"]
 
 
 def duck(folder: str, sql: str):
