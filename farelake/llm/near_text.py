@@ -55,7 +55,8 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, list[np.nd
             continue
         # A word ends at white space, or where the next text begins.
         last = ~inside[1:] & inside[:-1]
-        last[cuts - 1] = inside[cuts - 1]
+        before = cuts[cuts > 0] - 1
+        last[before] = inside[before]
         ends = np.flatnonzero(last) + 1
         # Fingerprints of words: differences of running sums, brought to the same power.
         sums = np.zeros(len(data) + 1, np.uint64)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from farelake.llm import mixing, near_text, packing, personal, quality, repeats, secrets, sharding, vectors
@@ -47,6 +48,16 @@ def test_near_duplicate_documents(spark):
     assert near_text.near_duplicate_documents(documents(spark).limit(0)).count() == 0
 
 
+def test_chunks_may_begin_without_words(spark):
+    for first in (None, ""):
+        rows = documents(spark, [first, None, BASE, BASE, "one two", "one too"]).coalesce(1)
+        found = {r["doc_id"]: r for r in near_text.near_duplicate_documents(rows, words=2).collect()}
+        assert [found[i]["n_shingles"] for i in range(6)] == [0, 0, 59, 59, 1, 1]
+        assert [found[i]["component_id"] for i in range(6)] == [0, 1, 2, 2, 4, 5]
+    alone, led = (next(near_text.shingle_sets(pa.array(texts), 2))[1][-1] for texts in (["one two"], [None, "one two"]))
+    assert alone.tolist() == led.tolist()
+
+
 def vector_rows(spark):
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(300, 16))
