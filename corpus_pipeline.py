@@ -45,7 +45,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of tokens."""
+    """Pack the documents into sequences; each row holds the token ids of its piece."""
     return packing.pack_documents(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS)
 
 

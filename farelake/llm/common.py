@@ -44,21 +44,23 @@ def release_shuffles(spark: SparkSession) -> None:
         time.sleep(0.5)
 
 
-def number_rows(df: DataFrame, group: str, order: list[str], parts: int = 256) -> DataFrame:
+def number_rows(df: DataFrame, group: str, order: list[str], parts: int = 256, filled: bool = False) -> DataFrame:
     """Add ``number``: 0, 1, 2, ... without gaps inside each value of ``group``.
 
     Each group is numbered in ``parts`` slices, so no task sorts a whole group;
     the slice sizes are counted first and give every slice its first number.
     ``group`` must have a bounded number of values. It and ``order`` must be
-    plain functions of the row, as they are evaluated twice.
+    plain functions of the row, as they are evaluated twice. If ``group`` is
+    ``filled``, never null, the rows are shuffled once instead of twice.
     """
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
     sizes = sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_part")).agg(F.count("*").alias("_rows"))
     before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("_group", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
     inside = Window.partitionBy(group, "_slice").orderBy(*order)
+    same = F.col(group) == F.col("_group") if filled else F.col(group).eqNullSafe(F.col("_group"))
     return (sliced.withColumn("_row", F.row_number().over(inside) - 1)
-            .join(first, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_part")), "left")
+            .join(first, same & (F.col("_slice") == F.col("_part")), "left")
             .withColumn("number", F.col("_first") + F.col("_row"))
             .drop("_group", "_part", "_first", "_row", "_slice"))
 

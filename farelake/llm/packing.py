@@ -17,6 +17,8 @@ from farelake.llm.common import number_rows, staged
 
 CACHED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Ids leave Python in batches of about this many bytes.
+BATCH_BYTES = 16 << 20
 
 
 class WordTokenizer:
@@ -87,23 +89,33 @@ def tokenizer(path: str) -> WordTokenizer:
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Cut each document's ids, followed by ``end_id``, into pieces of at most ``capacity``."""
+    """Cut each document's ids, followed by ``end_id``, into pieces of at most ``capacity``.
+
+    ``ids`` are little-endian 32-bit bytes, which Spark moves faster than arrays.
+    """
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                          names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield out(rows)
+                    rows, held = [], 0
+            yield out(rows)
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(cut, PIECES)
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(cut, PIECES + ", ids binary")
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -161,9 +173,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
 
     Documents longer than a sequence are cut, no others. Returns one row per
     piece: ``doc_id``, ``piece``, ``start`` (ids of the document before it),
-    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. A null or empty
-    text is the end token alone; repeated rows are packed each. Only the
-    histogram of lengths, with at most ``capacity`` rows, reaches the driver.
+    ``length``, ``ids_crc32``, ``sequence_id``, ``offset`` and ``ids``, the token
+    ids themselves. A sequence is the ``ids`` of its pieces in the order of
+    ``offset``. A null or empty text is the end token alone; repeated rows are
+    packed each. Only the histogram of lengths, with at most ``capacity`` rows,
+    reaches the driver.
     """
     pieces = staged(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -172,13 +186,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     starts = plan["length"].to_numpy() * span + plan["first"].to_numpy()
     first, used, bins, offsets = (plan[c].to_numpy() for c in ("first", "used", "bin", "offset"))
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            k = np.searchsorted(starts, frame["length"].to_numpy() * span + frame["number"].to_numpy(), "right") - 1
-            at = frame["number"].to_numpy() - first[k]
-            yield frame.drop(columns="number").assign(
-                sequence_id=bins[k] + at // used[k], offset=offsets[k] + at % used[k] * frame["length"].to_numpy())
-
-    numbered = number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"])
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number").mapInPandas(
-        place, PIECES + ", sequence_id long, offset long")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            k = np.searchsorted(starts, length * span + number, "right") - 1
+            at = number - first[k]
+            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            ids = pa.py_buffer(b"".join(batch.column("ids").to_pylist()))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
+                 pa.array(bins[k] + at // used[k]), pa.array(offsets[k] + at % used[k] * length),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, ids]))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"])
+
+    numbered = number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], filled=True)
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "number").mapInArrow(
+        place, PIECES + ", sequence_id long, offset long, ids array<int>")

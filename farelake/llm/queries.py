@@ -38,8 +38,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 2,048 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
+    """Places and checksums of all documents in sequences of 2,048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file(), SEQUENCE_TOKENS).drop("ids")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

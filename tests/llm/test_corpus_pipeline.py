@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from farelake.llm import packing, queries
 
 SECRET = "password = Zk3vPq81LmTx90"
 
@@ -33,3 +34,5 @@ def test_stages_take_effect(spark, scratch):
     assert by_id[None]["text"].endswith("[secret]") and by_id[7]["text"] == texts[7]
     packed = corpus_pipeline.run(spark, scratch)
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in single.select("doc_id").collect()}
+    tokens = packing.tokenizer(queries.tokenizer_file())(by_id[5]["text"]) + bytes(4)
+    assert {b"".join(i.to_bytes(4, "little") for i in r["ids"]) for r in packed.where("doc_id = 5").collect()} == {tokens}

@@ -95,6 +95,9 @@ def test_packing_keeps_every_token_once(spark):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 256
     total = sum(len(packing.tokenizer(path)(t or "")) // 4 + 1 for t in TEXTS)
     assert rows["length"].sum() == total and rows["sequence_id"].nunique() <= -(-total // 256) + 1
+    for i, text in enumerate(TEXTS):
+        own = rows[rows["doc_id"] == i].sort_values("piece")
+        assert np.concatenate(own["ids"].tolist()).astype("<u4").tobytes() == packing.tokenizer(path)(text or "") + bytes(4)
 
 
 def test_secrets_in_fixed_and_random_form(spark):
