@@ -26,6 +26,11 @@ ENCODINGS = {
 }
 FALSE_SHARE = 0.05
 BINS = 50
+# With fewer strings in the upper half of the bins, their number says too little about a class.
+FEW = 50
+# Limits for such classes. Of random strings 94 in 100 or more fit better than the first one.
+# Names in program code of 20 to 31 characters often do so too, hence the second, which 92 in 100 pass.
+FIXED_LIMIT, SHORT_BASE64_LIMIT = 0.05, 0.1
 
 
 def spans_of(text: Column, pattern: str, keep=None) -> Column:
@@ -67,7 +72,7 @@ def randomness(word: Column) -> dict[str, Column]:
     encoding = F.lit(names[-1])
     for name in reversed(names[:-1]):
         encoding = F.when(word.rlike(ENCODINGS[name][0]), F.lit(name)).otherwise(encoding)
-    body = F.when(encoding == "hex", F.lower(word)).otherwise(F.translate(F.rtrim(F.lit("="), word), "-_", "+/"))
+    body = F.when(encoding == "hex", F.lower(word)).otherwise(F.translate(F.rtrim(word, F.lit("=")), "-_", "+/"))
     size = F.length(body).cast("double")
 
     def by_encoding(value) -> Column:
@@ -97,18 +102,22 @@ def fit_limits(words: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
 
     Random strings fill 0..1 evenly, so the upper half of the bins tells how
     many there are; what lies above a limit beyond their number is false.
-    Each class gets the smallest limit with at most ``false_share`` false, or
-    none. Classes are powers of two of the length. ``words`` has ``encoding``,
-    ``class`` and ``fit``; the result has a few dozen rows at any input size.
+    Each class gets the smallest limit with at most ``false_share`` false; one
+    with too few strings for that gets a fixed limit, so that a secret alone in
+    its class is found. Classes are powers of two of the length. ``words`` has
+    ``encoding``, ``class`` and ``fit``; the result has a few dozen rows at any
+    input size.
     """
     bins = words.groupBy("encoding", "class", F.least(F.floor(F.col("fit") * BINS), F.lit(BINS - 1)).alias("bin")).agg(F.count("*").alias("n"))
     classes = bins.groupBy("encoding", "class").agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("by_bin"))
     count = lambda low: F.aggregate(F.sequence(low, F.lit(BINS - 1)), F.lit(0).cast("long"),
                                     lambda s, b: s + F.coalesce(F.try_element_at("by_bin", b.cast("long")), F.lit(0)))
-    random = 2.0 * count(F.lit(BINS // 2))
+    upper = count(F.lit(BINS // 2))
+    random = 2.0 * upper
+    fixed = F.when((F.col("encoding") == "base64") & (F.col("class") == 4), SHORT_BASE64_LIMIT).otherwise(FIXED_LIMIT)
     fits = F.filter(F.sequence(F.lit(1), F.lit(BINS // 2)),
-                    lambda b: (random > 0) & (count(b) - random * (1 - b / BINS) <= false_share * count(b)))
-    return classes.select("encoding", "class", (F.array_min(fits) / BINS).alias("limit")).where("limit is not null")
+                    lambda b: count(b) - random * (1 - b / BINS) <= false_share * count(b))
+    return classes.select("encoding", "class", F.when(upper < FEW, fixed).otherwise(F.array_min(fits) / BINS).alias("limit"))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -109,6 +109,20 @@ def test_secrets_in_fixed_and_random_form(spark):
     assert found[1]["spans"] == [] == found[2]["spans"]
 
 
+def test_lone_random_strings_are_found(spark):
+    draw = random.Random(20)  # draws four strings that fit worse than most random ones do
+    alphabets = {"hex": "0123456789ABCDEF", "base32": secrets.UPPER + "234567", "alnum_lower": secrets.DIGITS + secrets.LOWER, "base64": secrets.UPPER + secrets.LOWER + secrets.DIGITS + "+/"}
+    tokens = ["".join(draw.choices(a, k=40)) for a in alphabets.values()]
+    name = "compute_all_the_values_of_the_table_2"
+    rows = secrets.find_secrets(documents(spark, [f"see {t} here" for t in [*tokens, name]])).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r["spans"]] for r in rows] == [[(4, 44, "random")]] * 4 + [[]]
+
+
+def test_limits_of_small_classes_are_fixed(spark):
+    words = spark.createDataFrame([("hex", 5, 0.3)], "encoding string, class int, fit double")
+    assert [r["limit"] for r in secrets.fit_limits(words).collect()] == [secrets.FIXED_LIMIT]
+
+
 def test_shards_move_only_to_the_new_one(spark):
     rows = sharding.shard_documents(spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text")), 8).toPandas()
     moved = rows[rows["shard"] != rows["grown_shard"]]
