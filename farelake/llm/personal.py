@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -167,18 +168,55 @@ class SpanField:
                 self.weights[key] = (1 - decay) * self.weights.get(key, 0.0) + rate * value / (moved[key] ** 0.5 + 1e-9)
 
 
+def hides_entity(text: str, known: list[Span]) -> bool:
+    """Whether words outside the known spans have a fixed format once they stand alone.
+
+    Two card numbers side by side, for example, are too long for one. Such a
+    run must not teach the field that they are no entities.
+    """
+    if sum(c.isdigit() for c in text) < 9:
+        return False
+    for run in runs(text):
+        for i in range(len(run)):
+            for _, stop in run[i:i + MOST_WORDS]:
+                start = run[i][0]
+                if not any(a < stop and start < b for _, a, b in known) and any(b - a == stop - start for _, a, b in known_spans(text[start:stop])):
+                    return True
+    return False
+
+
 def training_runs(docs: DataFrame, most: int = TRAINING_RUNS) -> SpanField:
-    """Fit the field on at most ``most`` short runs, with the fixed formats as labels."""
+    """Fit the field on at most ``most`` short runs, with the fixed formats as labels.
+
+    The runs are drawn by hash from all documents, in equal shares for each
+    kind and for runs without an entity: of the runs that fall into a slot, the one
+    with the smallest hash stays. Neither the order of files nor repeated
+    texts change the result.
+    """
+    share = most // (len(KINDS) + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[tuple[int, int], tuple[int, str]] = {}
         for batch in batches:
-            found = []
             for text in batch.column(0):
                 text = text.as_py() or ""
-                found += [text[run[0][0]:run[-1][1]] for run in runs(text) if len(run) <= 8 and run[-1][1] - run[0][0] <= 200]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["run"])
-
-    texts = [r["run"] for r in docs.select("text").mapInArrow(read, "run string").limit(most).collect()]
+                for run in runs(text):
+                    if len(run) > 8 or run[-1][1] - run[0][0] > 200:
+                        continue
+                    own = text[run[0][0]:run[-1][1]]
+                    drawn = zlib.crc32(own.encode())
+                    known = known_spans(own)
+                    slots = [(kind, drawn % share) for kind in {s[0] for s in known} or {len(KINDS)}]
+                    better = [s for s in slots if s not in least or (drawn, own) < least[s]]
+                    if better and not hides_entity(own, known):
+                        least.update(dict.fromkeys(better, (drawn, own)))
+        rows = [(*slot, *run) for slot, run in least.items()]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        types = (pa.int32(), pa.int32(), pa.int64(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["kind", "slot", "drawn", "run"])
+
+    found = docs.select("text").mapInArrow(read, "kind int, slot int, drawn long, run string")
+    texts = [r["least"]["run"] for r in found.groupBy("kind", "slot").agg(F.min(F.struct("drawn", "run")).alias("least")).collect()]
     model = SpanField()
     model.fit([(t, r, set(known_spans(t))) for t in sorted(set(texts)) for r in runs(t)])
     return model

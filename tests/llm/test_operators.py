@@ -144,6 +144,21 @@ def test_personal_data_in_fixed_formats(spark):
         ("email", "a.b@c.example"), ("ip", "10.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def test_personal_data_beyond_fixed_formats(spark):
+    """Card numbers come late in the table, and two side by side fit no fixed format."""
+    draw = random.Random(6)
+
+    def card() -> str:
+        digits = "4" + "".join(draw.choices("0123456789", k=14))
+        digits += next(d for d in "0123456789" if personal.luhn(digits + d))
+        return " ".join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    first, second = card(), card()
+    texts = [f"item {i} of the list" for i in range(1500)] + [f"card {card()} was used" for _ in range(100)] + [f"cards {first} {second} were used"]
+    row = personal.personal_data(documents(spark, texts).coalesce(1)).where("doc_id = 1600").first()
+    assert row["known"] == [] and [(s["kind"], texts[-1][s["start"]:s["stop"]]) for s in row["added"]] == [("card", first), ("card", second)]
+
+
 def test_quality_tells_held_out_texts_apart(spark):
     texts = [sentence(50) if i % 2 else sentence(50).upper().replace(" ", "!! ") for i in range(80)] + [None, ""]
     docs = documents(spark, texts)
