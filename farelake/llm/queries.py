@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import mixing, near_text, packing, personal, quality, repeats, secrets, sharding, vectors
+from farelake.llm import infill, mixing, near_text, packing, personal, quality, repeats, secrets, sharding, vectors, whitening, word_windows
 from farelake.llm.common import table
 
 SEQUENCE_TOKENS = 2048
@@ -94,3 +94,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     scores = quality.quality_scores(table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once runs of 13 words of earlier documents are removed."""
+    return word_windows.without_repeated_windows(table(spark, folder, "documents")).drop("kept")
+
+
+def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the example and of the text rebuilt from it."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    examples = infill.infill_examples(table(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                           digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four components with the most variance, scaled to unit variance."""
+    rows = whitening.whitened_vectors(table(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as long)"))
