@@ -17,10 +17,12 @@ from farelake.llm.near_text import BASE, INVERSE, SPACE, powers
 WORDS = 13
 # For any two positions there is a step below PERIOD that takes both to a residue in COVER.
 PERIOD, COVER = 7, (0, 1, 3)
+COVERED = np.isin(np.arange(PERIOD), COVER)
 LETTERS = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 CHUNK = 1 << 19
 NO_ID = -(1 << 63)
-ROWS = "print long, print2 long, id long, place long, words int, known boolean"
+ANCHORS = "print long, id long, place long, known boolean"
+RUNS = "print long, print2 long, id long, place long, words int, known boolean"
 
 
 def word_prints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,45 +55,20 @@ def run_prints(prints: np.ndarray, words: int) -> np.ndarray:
     return prints
 
 
-def rows_out(*columns: np.ndarray) -> pa.RecordBatch:
-    types = [*[pa.int64()] * 4, pa.int32(), pa.bool_()]
-    values = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], names=["print", "print2", "id", "place", "words", "known"])
+def batch_of(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
 
 
-def settled(prints: np.ndarray, prints2: np.ndarray, ids: np.ndarray, places: np.ndarray, words: int, all_known: bool) -> pa.RecordBatch:
-    """Decide what one batch already shows, so that a common run costs a row per batch and not per document.
+def groups(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal fingerprints side by side, and the first place of each group."""
+    order = np.argsort(prints)
+    ordered = prints[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(prints) else order
 
-    Where documents of the batch share a fingerprint, only the smallest one
-    goes on under it. The others are known to repeat and travel under
-    fingerprints of their own, which spreads them over all tasks. With
-    ``all_known`` the smallest one counts as known too.
-    """
-    order = np.lexsort((places, ids, prints2, prints))
-    prints, prints2, ids, places = prints[order], prints2[order], ids[order], places[order]
-    new = np.ones(len(ids), bool)
-    new[1:] = (prints[1:] != prints[:-1]) | (prints2[1:] != prints2[:-1])
-    first = np.flatnonzero(new)
-    group = np.cumsum(new) - 1
-    later = ids > ids[first][group] if len(ids) else new
-    known = np.isin(group, group[later]) if all_known else later
-    spread = mixed(ids.view(np.uint64), places.view(np.uint64))
-    length = np.full(len(ids), words)
-    if not all_known:  # neighbours that repeat become one range
-        joined = np.flatnonzero(later)
-        joined = joined[np.lexsort((places[joined], ids[joined]))]
-        who, at = ids[joined], places[joined]
-        head = np.ones(len(joined), bool)
-        head[1:] = (who[1:] != who[:-1]) | (at[1:] > at[:-1] + words)
-        heads = np.flatnonzero(head)
-        if len(heads):
-            tails = np.append(heads[1:], len(joined)) - 1
-            length[joined[heads]] = at[tails] - at[heads] + words
-        drop = np.zeros(len(ids), bool)
-        drop[joined[~head]] = True
-        keep = ~drop
-        prints, prints2, ids, places, known, later, spread, length = (x[keep] for x in (prints, prints2, ids, places, known, later, spread, length))
-    return rows_out(np.where(later, spread, prints), np.where(later, np.uint64(0), prints2), ids, places, length, known)
+
+def spread(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Fingerprints for rows that are decided, which deal them to all tasks."""
+    return mixed(ids.view(np.uint64), places.view(np.uint64))
 
 
 def place(salts: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -100,46 +77,90 @@ def place(salts: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def anchors(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of short runs at the cover positions of every text."""
+    """Fingerprints of short runs at the cover positions of every text.
+
+    An anchor that several documents of one batch share is known to be so. Only
+    the smallest document's goes on under its fingerprint, so that a common
+    passage costs a row per batch and not per document.
+    """
     for batch in batches:
         ids, salts = (batch.column(c).to_numpy() for c in (0, 1))
         parts = []
         for row, end, data, offsets in text_bytes(batch.column(2), CHUNK):
             prints, first = word_prints(data, offsets)
             runs = run_prints(prints, words - PERIOD + 1)
-            owner = np.repeat(np.arange(end - row), np.diff(first))[:len(runs)]
+            size = np.diff(first)
+            owner = np.repeat(np.arange(end - row), size)[:len(runs)]
             at = np.arange(len(runs)) - first[owner]
-            size = np.diff(first)[owner]
-            chosen = np.flatnonzero(np.isin(at % PERIOD, COVER) & (at + words - PERIOD + 1 <= size) & (size >= words))
+            chosen = np.flatnonzero(COVERED[at % PERIOD] & (at + words - PERIOD + 1 <= size[owner]) & (size[owner] >= words))
             who = row + owner[chosen]
             parts.append((runs[chosen], ids[who], place(salts[who], at[chosen])))
-        if parts:
-            prints, who, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-            yield settled(prints, np.zeros(len(prints), np.uint64), who, places, words, all_known=True)
+        if not parts:
+            continue
+        prints, who, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order, first = groups(prints)
+        prints, who, places = prints[order], who[order], places[order]
+        count = np.diff(np.append(first, len(who)))
+        least, most = (np.repeat(f.reduceat(who, first), count) if len(who) else who for f in (np.minimum, np.maximum))
+        yield batch_of(print=np.where(who > least, spread(who, places), prints), id=who, place=places, known=least < most)
 
 
 def windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Extend the shared anchors of each text to all full windows that hold them."""
+    """Extend the shared anchors of each text to all full runs that hold them.
+
+    Runs that a batch already shows to repeat a smaller document become ranges
+    under fingerprints of their own.
+    """
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        parts = []
-        for doc, salt, body, spots in zip(*batch.columns, strict=True):
-            data = np.frombuffer(unpack.decompress(body.as_py()), np.uint8)
-            prints, _ = word_prints(data, np.array([0, len(data)]))
-            half = run_prints(prints, words - words // 3)
-            left, right = half[:-(words // 3)], half[words // 3:]
+        ids, salts = (batch.column(c).to_numpy() for c in ("id", "salt"))
+        bodies = pa.array([unpack.decompress(x.as_buffer()) for x in batch.column("body")], pa.binary())
+        spots, parts = batch.column("spots"), []
+        for row, end, data, offsets in text_bytes(bodies, CHUNK):
+            prints, first = word_prints(data, offsets)
+            own = spots.slice(row, end - row)
+            at = own.flatten().to_numpy() + np.repeat(first[:-1], own.value_lengths().to_numpy())
             open_ = np.zeros(len(prints) + PERIOD, bool)
             for step in range(PERIOD):
-                open_[spots.values.to_numpy() + PERIOD - 1 - step] = True
+                open_[at + step] = True
+            cut = words // 3
+            half = run_prints(prints, words - cut)
+            left, right = half[:-cut], half[cut:]
+            owner = np.repeat(np.arange(end - row), np.diff(first))[:len(left)]
             at = np.flatnonzero(open_[PERIOD - 1:][:len(left)])
-            parts.append((mixed(left[at], right[at]), mixed(right[at], left[at]), np.full(len(at), doc.as_py()), place(np.full(len(at), salt.as_py()), at)))
-        if parts:
-            yield settled(*(np.concatenate(x) for x in zip(*parts, strict=True)), words, all_known=False)
+            inside = at - first[owner[at]]
+            fits = (at + words <= first[owner[at] + 1])
+            at, inside = at[fits], inside[fits]
+            who = row + owner[at]
+            parts.append((mixed(left[at], right[at]), mixed(right[at], left[at]), ids[who], place(salts[who], inside)))
+        if not parts:
+            continue
+        prints, prints2, who, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order, first = groups(prints)
+        least = np.zeros_like(who)
+        if len(who):
+            least[order] = np.repeat(np.minimum.reduceat(who[order], first), np.diff(np.append(first, len(who))))
+        later = who > least
+        done, starts, lengths = joined(who[later], places[later], words)
+        rest = ~later
+        yield batch_of(print=np.concatenate([prints[rest], spread(done, starts)]), print2=np.concatenate([prints2[rest], np.zeros(len(done), np.uint64)]),
+                       id=np.concatenate([who[rest], done]), place=np.concatenate([places[rest], starts]),
+                       words=np.concatenate([np.full(int(rest.sum()), words), lengths]).astype(np.int32), known=np.repeat([False, True], [int(rest.sum()), len(done)]))
+
+
+def joined(ids: np.ndarray, places: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges that cover runs of ``words`` words at some places: owners, first places and lengths."""
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order]
+    head = np.ones(len(ids), bool)
+    head[1:] = (ids[1:] != ids[:-1]) | (places[1:] > places[:-1] + words)
+    heads = np.flatnonzero(head)
+    return ids[heads], places[heads], places[np.append(heads[1:], len(ids))[:len(heads)] - 1] - places[heads] + words
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress texts before they are shuffled."""
-    pack = zstandard.ZstdCompressor(level=3)
+    pack = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([pack.compress(x.as_buffer()) for x in texts], pa.binary())], names=["id", "salt", "body"])
@@ -188,12 +209,12 @@ def without_repeated_windows(docs: DataFrame, words: int = WORDS, id_column: str
     salt, at = F.shiftright("place", 32).cast("int").alias("salt"), F.col("place").bitwiseAND((1 << 32) - 1).cast("int").alias("at")
 
     same = Window.partitionBy("print")
-    shared = (source.mapInArrow(lambda b: anchors(b, words), ROWS).select("print", "id", "place", "known")
+    shared = (source.mapInArrow(lambda b: anchors(b, words), ANCHORS)
               .withColumn("least", F.min("id").over(same)).withColumn("most", F.max("id").over(same)).where("known or least < most"))
     spots = shared.select("id", salt, at).groupBy("id", "salt").agg(F.collect_list("at").alias("spots"))
 
     equal = Window.partitionBy("print", "print2")
-    repeated = (texts.join(spots, ["id", "salt"]).select("id", "salt", "body", "spots").mapInArrow(lambda b: windows(b, words), ROWS)
+    repeated = (texts.join(spots, ["id", "salt"]).select("id", "salt", "body", "spots").mapInArrow(lambda b: windows(b, words), RUNS)
                 .withColumn("least", F.min("id").over(equal)).where("known or least < id"))
     ranges = staged(repeated.select("id", salt, at, "words").groupBy("id", "salt").agg(F.collect_list(F.struct("at", "words")).alias("spots")), "repeated-windows")
 
