@@ -31,6 +31,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def staged_alone(df: DataFrame, name: str) -> DataFrame:
+    """Like ``staged``, and Spark deletes the work's shuffle files as soon as the table is written."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return staged(df, name)
+    finally:
+        conf.set(setting, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 

@@ -3,22 +3,49 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.common import number_rows, staged
+from farelake.llm.common import number_rows, staged, text_bytes
 
 CACHED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Ids leave Python in batches of about this many bytes.
 BATCH_BYTES = 16 << 20
+# Texts are encoded together up to about this many bytes.
+GROUP_BYTES = 8 << 20
+
+
+class Cache:
+    """Values by key, in two generations.
+
+    When the newer one is full, the older one goes. What was used since then
+    is kept, so common keys never have to be made again.
+    """
+
+    def __init__(self, limit: int):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.limit = limit
+
+    def fetch(self, keys: set[str], make: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
+        """Values of all ``keys``; ``make`` gives those of unknown ones, in their order."""
+        new, old = self.new, self.old
+        found = {k: v for k in keys if (v := new.get(k, old.get(k))) is not None}
+        unknown = [k for k in keys if k not in found]
+        found.update(zip(unknown, make(unknown), strict=True))
+        new.update(found)
+        if len(new) > self.limit:
+            self.new, self.old = {}, new
+        return found
 
 
 class WordTokenizer:
@@ -27,16 +54,14 @@ class WordTokenizer:
     For tokenizers that lower case, drop white space and split letters from
     punctuation, the ids of a text are those of its parts in turn. A new word
     is thus looked up as letters in lower case and closing punctuation before
-    the tokenizer is asked. Texts with control characters that Python and the
-    tokenizer may split differently are encoded whole.
+    the tokenizer is asked.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Cache(CACHED_WORDS), Cache(CACHED_WORDS)
         suffix, vocabulary = self.model.model.end_of_word_suffix or "", self.model.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -44,41 +69,54 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
         """Encode words of letters as one text and cut its ids behind the tokens that end a word."""
+        if not words:
+            return []
         ids = np.asarray(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) != len(words):
             return self._encode(words)
-        return [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)] if words else []
+        data, cuts = ids.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)]
 
-    def _learn(self, words: list[str]) -> None:
-        split = []
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        letters = [x for x in parts if x.isalpha()]
+        others = [x for x in parts if not x.isalpha()]
+        ids = dict(zip(letters, self._encode_letters(letters), strict=True)) | dict(zip(others, self._encode(others), strict=True))
+        return [ids[x] for x in parts]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        heads, tails = [], []
         for word in words:
             core = word.rstrip(punctuation)
             lower = core.lower()
             # Capital sigma has two lower-case forms; a dotted capital I becomes a letter and a mark.
-            plain = core.isalpha() and lower.isalpha() and "\u03a3" not in core
-            split.append((lower, word[len(core):]) if plain else (word, ""))
-        new = {x for pair in split for x in pair if x not in self.parts}
-        letters = [x for x in new if x.isalpha()]
-        others = list(new.difference(letters))
-        self.parts.update(zip(letters, self._encode_words(letters), strict=True))
-        self.parts.update(zip(others, self._encode(others), strict=True))
-        self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in zip(words, split, strict=True))
+            plain = lower.isalpha() and core.isalpha() and "\u03a3" not in core
+            heads.append(lower if plain else word)
+            tails.append(word[len(core):] if plain else "")
+        ids = self.parts.fetch({*heads, *tails}, self._encode_parts)
+        return [ids[a] + ids[b] if b else ids[a] for a, b in zip(heads, tails, strict=True)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text. Every different word of them is looked up once."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        known = self.words.fetch(set(words), self._encode_words)
+        each = [known[word] for word in words]
+        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        first, code = np.cumsum(size) - size, coded.indices.to_numpy()
+        count = size[code]
+        ends = np.cumsum(count)
+        at = np.repeat(first[code] - ends + count, count) + np.arange(int(count.sum()))
+        ids = np.frombuffer(b"".join(each), "<u4")[at].tobytes()
+        words_before = split.offsets.to_numpy() - split.offsets[0].as_py()
+        cuts = (4 * np.concatenate([[0], ends])[words_before]).tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def __call__(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._encode([text])[0]
-        words = text.split()
-        new = [x for x in set(words) if x not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            if len(self.parts) > CACHED_WORDS:
-                self.parts = {"": b""}
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return self.encode(pa.array([text], pa.string()))[0]
 
 
 @lru_cache(maxsize=1)
@@ -101,15 +139,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                                           names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
+        model, end = tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
-                held += len(ids)
+            for row, stop, _, _ in text_bytes(batch.column(1), GROUP_BYTES):
+                docs, texts = (column.slice(row, stop - row) for column in batch.columns)
+                for doc, ids in zip(docs.to_pylist(), model.encode(texts), strict=True):
+                    ids += end
+                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    held += len(ids)
                 if held > BATCH_BYTES:
                     yield out(rows)
                     rows, held = [], 0

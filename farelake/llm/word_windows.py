@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.common import mixed, staged, text_bytes
+from farelake.llm.common import mixed, staged_alone, text_bytes
 from farelake.llm.near_text import BASE, INVERSE, SPACE, powers
 
 WORDS = 13
@@ -211,12 +211,12 @@ def without_repeated_windows(docs: DataFrame, words: int = WORDS, id_column: str
     same = Window.partitionBy("print")
     shared = (source.mapInArrow(lambda b: anchors(b, words), ANCHORS)
               .withColumn("least", F.min("id").over(same)).withColumn("most", F.max("id").over(same)).where("known or least < most"))
-    spots = shared.select("id", salt, at).groupBy("id", "salt").agg(F.collect_list("at").alias("spots"))
+    spots = staged_alone(shared.select("id", salt, at).groupBy("id", "salt").agg(F.collect_list("at").alias("spots")), "shared-anchors")
 
     equal = Window.partitionBy("print", "print2")
     repeated = (texts.join(spots, ["id", "salt"]).select("id", "salt", "body", "spots").mapInArrow(lambda b: windows(b, words), RUNS)
                 .withColumn("least", F.min("id").over(equal)).where("known or least < id"))
-    ranges = staged(repeated.select("id", salt, at, "words").groupBy("id", "salt").agg(F.collect_list(F.struct("at", "words")).alias("spots")), "repeated-windows")
+    ranges = staged_alone(repeated.select("id", salt, at, "words").groupBy("id", "salt").agg(F.collect_list(F.struct("at", "words")).alias("spots")), "repeated-windows")
 
     result = (texts.join(ranges, ["id", "salt"], "left").select("id", "body", "spots")
               .mapInArrow(remainder, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"))
