@@ -17,6 +17,13 @@ def floor_to_hour(c) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def floor_to_minutes(c, minutes: int) -> Column:
+    """Floor a zone-less timestamp to a multiple of ``minutes`` (a divisor of 60) within its hour."""
+    ts = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts) - F.minute(ts) % minutes, F.lit(0))
+
+
 def hour_of_day(c) -> Column:
     ts = F.col(c) if isinstance(c, str) else c
     return F.hour(ts)
