@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Raw CSV files: no header, text unchanged. Quoted fields may hold commas, doubled quotes,
+# backslashes and line breaks, so a file is read by one task and never split.
+RAW_CSV = {"header": "false", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+
+
+def empty_as_null(raw: DataFrame) -> DataFrame:
+    """CSV cannot tell an empty text from a missing one; both are NULL."""
+    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+
+
 def scan_raw_files(spark: SparkSession, path: str, fmt: str = "csv",
                    schema: T.StructType | None = None, **options) -> DataFrame:
     """Raw landing files as one all-text table, with each row's source path.
@@ -35,14 +46,10 @@ def scan_raw_files(spark: SparkSession, path: str, fmt: str = "csv",
     reader's hidden ``_metadata`` column.  Any Hadoop URI works.
     """
     from farelake.schemas import RAW_SCHEMA
-    reader = spark.read.schema(schema or RAW_SCHEMA).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "false").option("ignoreLeadingWhiteSpace", "false") \
-            .option("ignoreTrailingWhiteSpace", "false")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    df = reader.load(path)
-    return df.select("*", F.col("_metadata.file_path").alias("file_path"))
+    csv = RAW_CSV if fmt == "csv" else {}
+    df = spark.read.schema(schema or RAW_SCHEMA).format(fmt).options(**csv | options).load(path)
+    df = df.select("*", F.col("_metadata.file_path").alias("file_path"))
+    return empty_as_null(df) if csv else df
 
 
 def list_source_files(raw: DataFrame, file_col: str = "file_path") -> DataFrame:

@@ -15,7 +15,7 @@ Design:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +40,22 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 
 
 def raw_file_stream(spark: SparkSession, path: str, fmt: str = "csv",
-                    schema: T.StructType | None = None) -> DataFrame:
-    """A stream of raw landing files (all text) with each row's source path."""
+                    schema: T.StructType | None = None, source_path: Column | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw landing files (all text) with each row's source path.
+
+    ``source_path`` derives the name under which a file is known from the path it
+    was read from (``_metadata.file_path``), for files that were copied.
+    """
     from farelake.schemas import RAW_SCHEMA
-    df = spark.readStream.schema(schema or RAW_SCHEMA).format(fmt).option("header", "false").load(path)
-    return df.select("*", F.col("_metadata.file_path").alias("file_path"))
+    reader = spark.readStream.schema(schema or RAW_SCHEMA).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**S.RAW_CSV)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    known_as = F.col("_metadata.file_path") if source_path is None else source_path
+    df = reader.load(path).select("*", known_as.alias("file_path"))
+    return S.empty_as_null(df) if fmt == "csv" else df
 
 
 def run_stream(stream_writer, processing_time: str | None = None):
