@@ -67,10 +67,37 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
                                 T.StructField("status", T.StringType())])
 
 
+# Folder of the lists of date folders that merged batches stand for.
+MERGED = "merged"
+
+
+def log_rows(spark: SparkSession, log_path: str, only: set | None = None) -> DataFrame:
+    """Rows of the log's finished batches, each from the newest folder that holds it.
+
+    A merged batch takes the place of the date folders it lists. ``only`` names
+    the (batch, date folder) pairs to read.
+    """
+    rows_path = f"{log_path}/rows"
+    batches = S.finished_batches(spark, rows_path)
+    merges = [b for b in batches if b.startswith("batch=m")]
+    replaced = set()
+    if merges:
+        lists = spark.read.parquet(*[f"{log_path}/{MERGED}/{b}" for b in merges]).select("batch", "folder").distinct()
+        replaced = {(r["batch"], r["folder"]) for r in lists.collect()}
+    touched = {b for b, _ in replaced | (only or set())}
+    folders = []
+    for batch in batches:
+        if only is None and batch not in touched:
+            folders.append(batch)
+        elif batch in touched:
+            folders += [f"{batch}/{name}" for name in S.partition_folders(spark, f"{rows_path}/{batch}")
+                        if (batch, name) not in replaced and (only is None or (batch, name) in only)]
+    return _read_batches(spark, rows_path, folders)
+
+
 def read_log(spark: SparkSession, log_path: str, earlier: DataFrame | None = None) -> DataFrame:
     """Rows of the log's finished batches, after the ``earlier`` rows it continues."""
-    rows_path = f"{log_path}/rows"
-    rows = _read_batches(spark, rows_path, S.finished_batches(spark, rows_path))
+    rows = log_rows(spark, log_path)
     return rows if earlier is None else S.conform_to(earlier, EVENT_SCHEMA).unionByName(rows)
 
 
@@ -91,7 +118,7 @@ def read_manifests(spark: SparkSession, log_path: str, batches: list) -> DataFra
 
 def loaded_files(spark: SparkSession, log_path: str, earlier: DataFrame | None = None) -> DataFrame:
     """Paths of the files in the log; its own batches answer from their manifests."""
-    batches = S.finished_batches(spark, f"{log_path}/rows")
+    batches = [b for b in S.finished_batches(spark, f"{log_path}/rows") if not b.startswith("batch=m")]
     files = read_manifests(spark, log_path, batches).where(F.col("status") == "loaded").select("file_path")
     return files if earlier is None else files.unionByName(earlier.select(F.col("_source_file").alias("file_path")))
 

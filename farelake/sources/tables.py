@@ -104,6 +104,12 @@ def finished_batches(spark: SparkSession, path: str) -> list:
     return sorted(found.getPath().getParent().getName() for found in fs.globStatus(jpath) or [])
 
 
+def partition_folders(spark: SparkSession, path: str) -> list:
+    """Names of the partition folders directly under ``path``."""
+    jpath, fs = _hadoop(spark, f"{path}/*=*")
+    return sorted(found.getPath().getName() for found in fs.globStatus(jpath) or [])
+
+
 def start_window(spark: SparkSession, path: str, start, end) -> str:
     """Note, before writing, that the dates [start, end] of a table are being loaded.
 
