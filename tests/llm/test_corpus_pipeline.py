@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,7 +21,7 @@ def test_stages_take_effect(spark, scratch):
     texts = [good() if i % 2 else "$$ " * 90 + str(i) for i in range(60)]
     texts[3] = texts[1] + " end"
     texts[5] += f" {SECRET} tail"
-    rows = [(i, t, "en", "web" if i < 50 else None, len(t), "extra") for i, t in enumerate(texts)] + [(None, texts[7] + f" {SECRET}", None, None, None, None)]
+    rows = [(i, t, "en", "web" if i < 50 else None, len(t), "extra") for i, t in enumerate(texts)] + [(None, good() + f" {SECRET}", None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, spans string")
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
@@ -36,3 +39,33 @@ def test_stages_take_effect(spark, scratch):
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in single.select("doc_id").collect()}
     tokens = packing.tokenizer(queries.tokenizer_file())(by_id[5]["text"]) + bytes(4)
     assert {b"".join(i.to_bytes(4, "little") for i in r["ids"]) for r in packed.where("doc_id = 5").collect()} == {tokens}
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(99, 0), (98, 1)]])
+def test_without_a_classifier_all_documents_stay(spark, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "web", 6) for i in range(20)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.good_documents(spark, docs, scratch).count() == 20
+
+
+def test_rows_that_share_an_id_are_judged_each(spark, scratch):
+    draw = random.Random(9)
+    words = lambda: " ".join("".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(60)) + "."
+    rows = [(i, words() if i % 2 else "$$ " * 60 + str(i), "en", "web", 1) for i in range(40)]
+    twin, alone = words(), words()
+    rows += [(7, twin, "en", "small", 1), (7, twin, "en", "small", 1), (None, twin, "en", "small", 1), (7, "$$ " * 70, "en", "web", 1), (None, alone, "en", "small", 1), (50, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.range(30).where("id <> 7").select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    count = lambda found: Counter((r["doc_id"], r["text"]) for r in found.collect())
+    good = count(corpus_pipeline.good_documents(spark, docs, scratch))
+    assert good[7, twin] == 2 and good[7, rows[7][1]] == 1 and (7, "$$ " * 70) not in good
+    single = count(corpus_pipeline.one_of_each(spark, docs, scratch))
+    assert single[7, twin] == 1 and (None, twin) not in single and single[None, alone] == single[50, None] == 1
+    mixed = count(corpus_pipeline.mixed_documents(spark, docs, scratch))
+    assert set(mixed) == {r[:2] for r in rows} and mixed[7, twin] <= 8 and mixed[None, alone] >= 2 and mixed[1, rows[1][1]] == 1
+
+
+def test_no_documents_at_all(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    assert corpus_pipeline.run(spark, scratch).count() == 0
