@@ -1,4 +1,9 @@
-"""From raw documents to training sequences, in five stages that each write their result."""
+"""From raw documents to training sequences, in five stages that each write their result.
+
+All stages take tables with null or repeated ids, null, empty and very long
+texts, repeated rows and no rows at all; other columns pass through. Null
+texts count as empty.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +14,41 @@ from farelake.llm import mixing, near_text, packing, quality, queries, secrets
 from farelake.llm.common import staged, table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a ``row`` number of their own, written so that it stays the same.
+
+    Decisions go by this number, so rows without an id, with a repeated one
+    or alike in all columns are each judged.
+    """
+    return staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; rows without an id stay."""
+    """Drop documents that the quality classifier rejects.
+
+    Where no classifier can be learned, since labels are missing or all
+    alike, every document stays.
+    """
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    rejected = quality.quality_scores(docs, labels).where(F.col("score") < queries.GOOD).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    known = staged(rows.select("row", "doc.doc_id").join(labels, "doc_id").select(F.col("row").alias("doc_id"), "label"), "labelled")
+    if known.where("label in (0, 1)").select("label").distinct().count() < 2:
+        return docs
+    scores = quality.quality_scores(rows.select("row", "doc.text"), known, "row")
+    rejected = scores.where(F.col("score") < queries.GOOD).select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    copies = near_text.near_duplicate_documents(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; those without an id come last."""
+    rows = numbered(docs)
+    groups = staged(near_text.near_duplicate_documents(rows.select("row", "doc.text"), id_column="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    several = groups.where("row <> component_id").select("component_id").distinct()
+    order = F.struct(F.isnull("doc_id").alias("without"), "doc_id", "row")
+    members = groups.join(several, "component_id").join(rows.select("row", "doc.doc_id"), "row").select("component_id", order.alias("member"))
+    kept = members.groupBy("component_id").agg(F.min("member").alias("kept"))
+    copies = members.join(kept, "component_id").where("member.row <> kept.row").select("member.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +68,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    copies = mixing.mix_sources(docs).where("epoch > 0").select("doc_id", "epoch")
-    return docs.unionByName(docs.join(copies, "doc_id").select(docs.columns))
+    """Repeat documents of small sources until the sources have their target weights.
+
+    Every document stays at least once. Packing deals documents to sequences
+    by length, so the order that the mix proposes is not used.
+    """
+    rows = numbered(docs)
+    copies = mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_column="row").select("row")
+    return rows.join(copies, "row").select("doc.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
