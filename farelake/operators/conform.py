@@ -4,8 +4,9 @@ A landing file is delivered as a unit, so one malformed value rejects the
 whole file: loading half a file would leave gaps that later runs could not
 tell apart from real quiet periods.  The per-file result is a map-side
 combined aggregate (one row per file), so a file holding a third of all rows
-costs no more than any other; the adaptive planner broadcasts the short list
-of rejected files once its real size is known.
+costs no more than any other.  The list of rejected files is written first:
+Spark then knows its size, broadcasts it when it is short, and leaves the
+landing rows where they are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import parsing as P
 from farelake.schemas import COORD_COLUMNS, EVENT_SCHEMA, INT_COLUMNS
+from farelake.session import written
 
 FILE_COL = "file_path"
 
@@ -73,7 +75,7 @@ def conform_events(landing: DataFrame, file_col: str = FILE_COL) -> DataFrame:
     Every row of an accepted file yields one row, repeats included.  Card,
     reader, product and route text pass through untouched.
     """
-    bad = rejected_files(landing, file_col).withColumnRenamed(FILE_COL, file_col)
+    bad = written(rejected_files(landing, file_col).withColumnRenamed(FILE_COL, file_col), "rejected-files")
     kept = landing.join(bad, on=file_col, how="left_anti")
     return kept.select(*typed_columns(file_col))
 

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import array_sum, newest
+from farelake.functions.arrays import array_sum, first_positive, newest
 from farelake.functions.time import as_date, hour_of_day
 from farelake.operators.marts import trips
 from farelake.schemas import WEEK_DAYS
@@ -35,7 +35,7 @@ CHURN_FEATURES = [
 def churn_features(history: DataFrame) -> DataFrame:
     """One feature row per (card, snapshot) of cumulative history rows."""
     act = F.col("activity_array")
-    pos = F.array_position(act, 1)
+    pos = first_positive(act)
     trips_arrays = [F.col(a) for a in ("internal_bus_array", "normal_bus_array", "ac_bus_array")]
 
     def bus_trips(n):

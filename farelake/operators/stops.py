@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.geo import cell, chord, distance_km
 from farelake.operators.marts import trips
-from farelake.session import work_location
+from farelake.session import written
 
 # Edge of the first search cells on a sphere of radius 1, about 800 m, and how much wider each next search is.
 FIRST_CELL = 2.0 ** -13
@@ -30,7 +30,6 @@ def nearest_stops(points: DataFrame, stops: DataFrame, group: str) -> DataFrame:
     on among cells eight times as wide; the widest hold the whole sphere. A
     busy group is thus spread over as many tasks as it has cells.
     """
-    spark = points.sparkSession
     stops, left = stops.select(group, *PLACE).distinct(), points.select(group, *PLACE).distinct()
     place = [F.col(c) for c in PLACE]
     found, size = [], FIRST_CELL
@@ -47,9 +46,7 @@ def nearest_stops(points: DataFrame, stops: DataFrame, group: str) -> DataFrame:
         near = (own.join(theirs, [group, "_x", "_y", "_z"]).groupBy(group, *PLACE).agg(best.alias("best"))
                 .where(F.lit(everywhere) | (F.col("best.chord") < size * (1 - 1e-9)))
                 .select(group, *PLACE, "best.stop_latitude", "best.stop_longitude"))
-        path = work_location(spark, "nearest-stops")
-        near.write.parquet(path)
-        found.append(spark.read.schema(near.schema).parquet(path))
+        found.append(written(near, "nearest-stops"))
         left = left.join(found[-1], [group, *PLACE], "left_anti")
         if everywhere or left.isEmpty():
             return reduce(DataFrame.unionByName, found)
@@ -75,9 +72,7 @@ def route_od_matrix(events: DataFrame) -> DataFrame:
     next_ = F.coalesce(F.lead(here).over(day), F.first(here).over(day))
     flows = (taken.select("idrutaestacion", F.col("latitude").alias("from_latitude"), F.col("longitude").alias("from_longitude"), next_.alias("next"))
              .groupBy("idrutaestacion", "from_latitude", "from_longitude", "next.latitude", "next.longitude").agg(F.count("*").alias("trips")))
-    path = work_location(events.sparkSession, "passenger-flows")
-    flows.write.parquet(path)
-    flows = events.sparkSession.read.schema(flows.schema).parquet(path)
+    flows = written(flows, "passenger-flows")
     stops = flows.select("idrutaestacion", F.col("from_latitude").alias("latitude"), F.col("from_longitude").alias("longitude"))
     to = nearest_stops(flows, stops, "idrutaestacion")
     return (flows.join(to, ["idrutaestacion", *PLACE])

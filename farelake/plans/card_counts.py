@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.functions.time import floor_to_hour
 from farelake.operators.marts import trips
 from farelake.plans import common as c
-from farelake.session import work_location
+from farelake.session import work_location, written
 from farelake.sources import tables as S
 
 CARDS = "serialtarjeta string, number bigint"
@@ -78,9 +78,7 @@ def card_count_rollups(spark: SparkSession, path: str) -> DataFrame:
     bitmaps = (hours.select("fecha_evento", "idrutaestacion", F.explode("cards").alias("number"))
                .groupBy("fecha_evento", "idrutaestacion", F.bitmap_bucket_number(number).alias("block"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")))
-    place = work_location(spark, "card-bitmaps")
-    bitmaps.write.parquet(place)
-    bitmaps = spark.read.schema(bitmaps.schema).parquet(place)
+    bitmaps = written(bitmaps, "card-bitmaps")
     counts = hours.groupBy("fecha_evento", "idrutaestacion").agg(F.sum("trips").alias("trips"))
 
     def grain(name: str, period: Column, route: Column) -> DataFrame:

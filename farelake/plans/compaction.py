@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelake.plans.ingest import LOG_DATE, LOG_SORT, MERGED, log_rows
 from farelake.schemas import EVENT_SCHEMA
-from farelake.session import work_location
+from farelake.session import written
 
 TARGET_BYTES = 256 << 20
 
@@ -43,9 +43,7 @@ def compact_event_log(spark: SparkSession, log_path: str, target_bytes: int = TA
     and folders are left as they are, so a second run finds nothing to do.
     Returns files and bytes per date before and after.
     """
-    report = work_location(spark, "log-files")
-    log_files(spark, log_path).write.parquet(f"{report}/before")
-    before = spark.read.parquet(f"{report}/before")
+    before = written(log_files(spark, log_path), "log-files")
     small = (before.groupBy("batch", "folder", LOG_DATE).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
              .where(F.col("largest") < target_bytes / 4))
     dates = (small.groupBy("folder").agg(F.sum("files").alias("files"), F.ceil(F.sum("bytes") / target_bytes).alias("new_files")).where("files > 1"))

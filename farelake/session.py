@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so hour truncation never shifts on a
 # clock change, adaptive execution so small join sides are broadcast only
@@ -59,6 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a work table and read it back.
+
+    This cuts the lineage, so a lost executor costs little, and gives Spark the
+    table's real size, so that it broadcasts the table only when it is small.
+    """
+    path = work_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/farelake-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -44,7 +44,7 @@ def _expected(row):
     out = {"is_daily_active": act[0] if act else None,
            "is_monthly_active": 1 if (_sum(act) or 0) > 0 else 0,
            "is_weekly_active": 1 if (_sum(act[:7]) or 0) > 0 else 0}
-    for suffix, n in (("7d", 7), ("30d", 30)):
+    for suffix, n in (("7d", 7), ("30d", None)):
         out[f"amount_spent_{suffix}"] = _sum(amount[:n])
         out[f"num_internal_bus_{suffix}"] = _sum(internal[:n])
         out[f"num_normal_bus_{suffix}"] = _sum(normal[:n])

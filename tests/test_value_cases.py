@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake import session
 from farelake.functions import parsing
 from farelake.operators import analytics, history
+from farelake.schemas import DAILY_ACTIVITY_SCHEMA, HISTORY_SCHEMA
 from farelake.streaming.jobs import run_stream, table_stream
 
 
@@ -28,14 +29,21 @@ def test_thirty_day_metrics_take_every_slot(spark):
 
 
 def test_seed_rows_that_differ_in_the_place_of_a_null_stay_apart(spark):
+    """Both rows of the card go through the whole backfill, as they do through the daily roll."""
     def row(spend):
         return ("c", [1, 0], spend, *[[0, 0]] * 5, dt.date(2021, 12, 31))
-    names = ["user_id", *history.ARRAY_NAMES, "snapshot_date"]
-    kinds = dict.fromkeys(names[1:-1], "array<long>") | {"user_id": "string", "snapshot_date": "date"}
-    order = [history.ARRAY_NAMES.index("amount_spent_array")]
-    assert order == [1]
-    seed = spark.createDataFrame([row([5, None]), row([None, 5])], ", ".join(f"{n} {kinds[n]}" for n in names))
-    assert seed.select(history._row_identity()).distinct().count() == 2
+    seed = spark.createDataFrame([row([5, None]), row([None, 5])], HISTORY_SCHEMA)
+    daily = spark.createDataFrame([("c", 1, 2, 9, 0, 2, 0, 8, 10, dt.date(2022, 1, 2))], DAILY_ACTIVITY_SCHEMA)
+    rolled = history.roll_user_history(history.roll_user_history(seed, daily, "2022-01-01"), daily, "2022-01-02")
+    found = history.backfill_user_history(seed, daily, "2022-01-01", "2022-01-02").where("snapshot_date = '2022-01-02'")
+    spends = lambda df: sorted(map(str, (r["amount_spent_array"] for r in df.collect())))
+    assert spends(found) == spends(rolled) == ["[9, 0, 5, None]", "[9, 0, None, 5]"]
+
+
+def test_any_value_above_zero_is_a_day_with_travel(spark):
+    active = [0] * 8 + [2, 0, 1]
+    rows = spark.createDataFrame([("c", active, [1] * 11, *[[0] * 11] * 5, dt.date(2021, 12, 31))], HISTORY_SCHEMA)
+    assert [r["days_since_last_trip"] for r in history.lapsed_cards(rows).collect()] == [8]
 
 
 def test_an_empty_card_serial_counts_as_a_card(spark):
