@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from farelake.llm.common import number_rows, staged, text_bytes
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Ids leave Python in batches of about this many bytes.
 BATCH_BYTES = 16 << 20
 # Texts are encoded together up to about this many bytes.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 
 
 class Cache:
