@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from farelake.llm.common import number_rows, staged, text_bytes
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Ids leave Python in batches of about this many bytes.
 BATCH_BYTES = 16 << 20
 # Texts are encoded together up to about this many bytes.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 
 
 class Cache:
@@ -61,7 +61,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.words, self.parts = Cache(CACHED_WORDS), Cache(CACHED_WORDS)
+        self.parts = Cache(CACHED_WORDS)
         suffix, vocabulary = self.model.model.end_of_word_suffix or "", self.model.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -102,9 +102,7 @@ class WordTokenizer:
         """Ids of each text. Every different word of them is looked up once."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        known = self.words.fetch(set(words), self._encode_words)
-        each = [known[word] for word in words]
+        each = self._encode_words(coded.dictionary.to_pylist())
         size = np.fromiter(map(len, each), np.int64, len(each)) // 4
         first, code = np.cumsum(size) - size, coded.indices.to_numpy()
         count = size[code]
@@ -154,6 +152,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     yield out(rows)
                     rows, held = [], 0
             yield out(rows)
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(cut, PIECES + ", ids binary")
 
