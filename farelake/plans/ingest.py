@@ -71,6 +71,15 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
 MERGED = "merged"
 
 
+def replaced_folders(spark: SparkSession, log_path: str, batches: list) -> set:
+    """The (batch, date folder) pairs that merged batches among ``batches`` stand for."""
+    merges = [b for b in batches if b.startswith("batch=m")]
+    if not merges:
+        return set()
+    lists = spark.read.parquet(*[f"{log_path}/{MERGED}/{b}" for b in merges]).select("batch", "folder").distinct()
+    return {(r["batch"], r["folder"]) for r in lists.collect()}
+
+
 def log_rows(spark: SparkSession, log_path: str, only: set | None = None) -> DataFrame:
     """Rows of the log's finished batches, each from the newest folder that holds it.
 
@@ -79,11 +88,7 @@ def log_rows(spark: SparkSession, log_path: str, only: set | None = None) -> Dat
     """
     rows_path = f"{log_path}/rows"
     batches = S.finished_batches(spark, rows_path)
-    merges = [b for b in batches if b.startswith("batch=m")]
-    replaced = set()
-    if merges:
-        lists = spark.read.parquet(*[f"{log_path}/{MERGED}/{b}" for b in merges]).select("batch", "folder").distinct()
-        replaced = {(r["batch"], r["folder"]) for r in lists.collect()}
+    replaced = replaced_folders(spark, log_path, batches)
     touched = {b for b, _ in replaced | (only or set())}
     folders = []
     for batch in batches:

@@ -110,6 +110,12 @@ def partition_folders(spark: SparkSession, path: str) -> list:
     return sorted(found.getPath().getName() for found in fs.globStatus(jpath) or [])
 
 
+def leave_note(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name says that something is done."""
+    jpath, fs = _hadoop(spark, path)
+    fs.create(jpath).close()
+
+
 def start_window(spark: SparkSession, path: str, start, end) -> str:
     """Note, before writing, that the dates [start, end] of a table are being loaded.
 
@@ -117,15 +123,13 @@ def start_window(spark: SparkSession, path: str, start, end) -> str:
     in the table's ``_windows`` folder, which table reads skip.
     """
     name = f"{start}_{end}_{uuid.uuid4().hex}"
-    jpath, fs = _hadoop(spark, f"{path}/_windows/{name}.started")
-    fs.create(jpath).close()
+    leave_note(spark, f"{path}/_windows/{name}.started")
     return name
 
 
 def finish_window(spark: SparkSession, path: str, name: str) -> None:
     """Note that a window's dates are all written."""
-    jpath, fs = _hadoop(spark, f"{path}/_windows/{name}.finished")
-    fs.create(jpath).close()
+    leave_note(spark, f"{path}/_windows/{name}.finished")
 
 
 def unfinished_windows(spark: SparkSession, path: str) -> dict:
@@ -298,7 +302,7 @@ def create_table_from_schema(spark: SparkSession, name: str, schema: T.StructTyp
 
 
 def create_table_from_query(spark: SparkSession, name: str, df: DataFrame, location: str,
-                            partition_col: str | None = None) -> None:
+                            partition_col: str | list | None = None) -> None:
     """Create an empty table with a query's schema, if absent (no rows are computed)."""
     writer = df.limit(0).write.mode("ignore").option("path", location).format("parquet")
     if partition_col:
