@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import accumulate
 from math import exp, log
 
 import pyarrow as pa
@@ -130,24 +133,10 @@ class SpanField:
             behind[i] = total([behind[i + 1], *(behind[j] + s for j, s in by_start[i])])
         return {(i, j, kind): exp(min(0.0, ahead[i] + score + behind[j] - ahead[n])) for (i, j, kind), (score, _) in scores.items()}
 
-    def decode(self, text: str, run: list[tuple[int, int]], sure: float) -> list[Span]:
-        """Entities of the best cut whose probability is at least ``sure``."""
-        scores, n = self.scores(text, run), len(run)
-        best: list[tuple[float, tuple[int, int, int] | None]] = [(0.0, None)] * (n + 1)
-        ending: list[list] = [[] for _ in range(n + 1)]
-        for segment, (score, _) in scores.items():
-            ending[segment[1]].append((segment, score))
-        for j in range(1, n + 1):
-            best[j] = max([(best[j - 1][0], None), *((best[s[0]][0] + score, s) for s, score in ending[j])], key=lambda x: x[0])
-        chances, found, j = None, [], n
-        while j:
-            segment = best[j][1]
-            if segment:
-                chances = chances or self.chances(scores, n)
-                if chances[segment] >= sure:
-                    found.append((segment[2], run[segment[0]][0], run[segment[1] - 1][1]))
-            j = segment[0] if segment else j - 1
-        return found[::-1]
+    def scorer(self) -> Callable[[str, int], tuple[float, ...]]:
+        """Score of a span of so many words as each kind; spans in use stay cached."""
+        kinds = range(len(KINDS))
+        return lru_cache(maxsize=50_000)(lambda span, words: tuple(sum(self.weights.get((kind, f), 0.0) for f in features(span, words)) for kind in kinds))
 
     def fit(self, examples: list[tuple[str, list[tuple[int, int]], set[Span]]], steps: int = 60, rate: float = 1.0, decay: float = 0.0005) -> None:
         """Raise the likelihood of the known entities by observed minus expected features,
@@ -168,6 +157,43 @@ class SpanField:
                 self.weights[key] = (1 - decay) * self.weights.get(key, 0.0) + rate * value / (moved[key] ** 0.5 + 1e-9)
 
 
+def best_entities(score: Callable[[str, int], tuple[float, ...]], text: str, run: list[tuple[int, int]], sure: float) -> list[Span]:
+    """Entities of the best cut of a run whose probability is at least ``sure``.
+
+    Scores are worked out again for each pass, so a long run costs a few
+    numbers a word.
+    """
+    n = len(run)
+    segment = lambda i, j: score(text[run[i][0]:run[j - 1][1]], j - i)
+    best, size, kinds = array("d", [0.0]) * (n + 1), bytearray(n + 1), bytearray(n + 1)
+    for j in range(1, n + 1):
+        best[j] = best[j - 1]
+        for i in range(max(0, j - MOST_WORDS), j):
+            for kind, value in enumerate(segment(i, j)):
+                if best[i] + value > best[j]:
+                    best[j], size[j], kinds[j] = best[i] + value, j - i, kind
+    if not any(size):
+        return []
+    ahead, behind = array("d", [0.0]) * (n + 1), array("d", [0.0]) * (n + 1)
+    for j in range(1, n + 1):
+        ahead[j] = total([ahead[j - 1], *(ahead[i] + value for i in range(max(0, j - MOST_WORDS), j) for value in segment(i, j))])
+    for i in range(n - 1, -1, -1):
+        behind[i] = total([behind[i + 1], *(behind[j] + value for j in range(i + 1, min(n, i + MOST_WORDS) + 1) for value in segment(i, j))])
+    found, j = [], n
+    while j:
+        i = j - (size[j] or 1)
+        if size[j] and exp(min(0.0, ahead[i] + segment(i, j)[kinds[j]] + behind[j] - ahead[n])) >= sure:
+            found.append((kinds[j], run[i][0], run[j - 1][1]))
+        j = i
+    return found[::-1]
+
+
+def overlapping(spans: list[tuple[int, int]]) -> Callable[[int, int], list[tuple[int, int]]]:
+    """Look-up of the spans, given in order, that overlap a stretch of text."""
+    starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+    return lambda start, stop: [s for s in spans[bisect_right(reach, start):bisect_left(starts, stop)] if start < s[1]]
+
+
 def hides_entity(text: str, known: list[Span]) -> bool:
     """Whether words outside the known spans have a fixed format once they stand alone.
 
@@ -236,6 +262,7 @@ def personal_data(docs: DataFrame, sure: float = 0.9, id_column: str = "doc_id",
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.scorer()
         named = lambda found: [{"kind": KINDS[k], "start": a, "stop": b} for k, a, b in found]
         for batch in batches:
             known, added = [], []
@@ -244,12 +271,12 @@ def personal_data(docs: DataFrame, sure: float = 0.9, id_column: str = "doc_id",
                 own = known_spans(text)
                 new = []
                 if ACTIVE.search(text):
-                    taken = sorted((a, b) for _, a, b in own)
+                    taken = overlapping(sorted((a, b) for _, a, b in own))
                     for run in runs(text):
-                        inside = [s for s in taken if s[0] < run[-1][1] and run[0][0] < s[1]] if taken else []
+                        inside = taken(run[0][0], run[-1][1])
                         if len(inside) == len(run) or len(inside) == 1 and inside[0][0] <= run[0][0] and inside[0][1] >= run[-1][1]:
                             continue
-                        new += [s for s in model.decode(text, run, sure) if not any(a < s[2] and s[1] < b for a, b in inside)]
+                        new += [s for s in best_entities(score, text, run, sure) if not taken(s[1], s[2])]
                 known.append(named(own))
                 added.append(named(sorted(new)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, spans), pa.array(added, spans)], names=["doc_id", "known", "added"])

@@ -26,9 +26,9 @@ ENCODINGS = {
 }
 FALSE_SHARE = 0.05
 BINS = 50
-# With fewer strings in the upper half of the bins, their number says too little about a class.
-FEW = 50
-# Limits for such classes. Of random strings 94 in 100 or more fit better than the first one.
+# The fixed limit of a class weighs as much as an estimate from this many strings in the upper half of the bins.
+PRIOR_STRINGS = 50
+# Fixed limits. Of random strings 94 in 100 or more fit better than the first one.
 # Names in program code of 20 to 31 characters often do so too, hence the second, which 92 in 100 pass.
 FIXED_LIMIT, SHORT_BASE64_LIMIT = 0.05, 0.1
 
@@ -102,9 +102,10 @@ def fit_limits(words: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
 
     Random strings fill 0..1 evenly, so the upper half of the bins tells how
     many there are; what lies above a limit beyond their number is false.
-    Each class gets the smallest limit with at most ``false_share`` false; one
-    with too few strings for that gets a fixed limit, so that a secret alone in
-    its class is found. Classes are powers of two of the length. ``words`` has
+    This gives each class the smallest limit with at most ``false_share`` false.
+    Few strings say little, so the estimate is averaged with a fixed limit and
+    weighs more with every string: a secret alone in its class is found, and
+    no single string moves a limit far. Classes are powers of two of the length. ``words`` has
     ``encoding``, ``class`` and ``fit``; the result has a few dozen rows at any
     input size.
     """
@@ -117,7 +118,8 @@ def fit_limits(words: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     fixed = F.when((F.col("encoding") == "base64") & (F.col("class") == 4), SHORT_BASE64_LIMIT).otherwise(FIXED_LIMIT)
     fits = F.filter(F.sequence(F.lit(1), F.lit(BINS // 2)),
                     lambda b: count(b) - random * (1 - b / BINS) <= false_share * count(b))
-    return classes.select("encoding", "class", F.when(upper < FEW, fixed).otherwise(F.array_min(fits) / BINS).alias("limit"))
+    estimate = F.coalesce(F.array_min(fits) / BINS, F.lit(0.5))
+    return classes.select("encoding", "class", ((PRIOR_STRINGS * fixed + upper * estimate) / (PRIOR_STRINGS + upper)).alias("limit"))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
