@@ -1,5 +1,9 @@
 """From raw documents to training sequences, in five stages that each write their result.
 
+Each stage writes its decisions before it joins them to the documents. Spark
+then knows their size: it broadcasts them while they are small, and shuffles
+the texts only beyond that.
+
 All stages take tables with null or repeated ids, null, empty and very long
 texts, repeated rows and no rows at all; other columns pass through. Null
 texts count as empty.
@@ -35,7 +39,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if known.where("label in (0, 1)").select("label").distinct().count() < 2:
         return docs
     scores = quality.quality_scores(rows.select("row", "doc.text"), known, "row")
-    rejected = scores.where(F.col("score") < queries.GOOD).select(F.col("doc_id").alias("row"))
+    rejected = staged(scores.where(F.col("score") < queries.GOOD).select(F.col("doc_id").alias("row")), "rejected")
     return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
@@ -47,7 +51,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     order = F.struct(F.isnull("doc_id").alias("without"), "doc_id", "row")
     members = groups.join(several, "component_id").join(rows.select("row", "doc.doc_id"), "row").select("component_id", order.alias("member"))
     kept = members.groupBy("component_id").agg(F.min("member").alias("kept"))
-    copies = members.join(kept, "component_id").where("member.row <> kept.row").select("member.row")
+    copies = staged(members.join(kept, "component_id").where("member.row <> kept.row").select("member.row"), "copies")
     return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
@@ -58,8 +62,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     repeated one, get their own.
     """
     key = F.sha2(F.concat_ws(":", "doc_id", "text"), 256)
-    spans = (secrets.find_secrets(docs.select(key.alias("key"), "text"), "key").where(F.size("spans") > 0)
-             .groupBy("key").agg(F.first("spans").alias("spans")).alias("found"))
+    spans = staged(secrets.find_secrets(docs.select(key.alias("key"), "text"), "key").where(F.size("spans") > 0)
+                   .groupBy("key").agg(F.first("spans").alias("spans")), "secret-spans").alias("found")
     own, found = docs.alias("own"), F.col("found.spans")
     text = F.when(found.isNotNull(), secrets.redacted(F.col("own.text"), found)).otherwise(F.col("own.text"))
     changed = {"text": text, "n_chars": F.when(found.isNotNull(), F.length(text)).otherwise(F.col("own.n_chars")).cast(docs.schema["n_chars"].dataType)}
@@ -74,7 +78,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     by length, so the order that the mix proposes is not used.
     """
     rows = numbered(docs)
-    copies = mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_column="row").select("row")
+    copies = staged(mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_column="row").select("row"), "mixed-rows")
     return rows.join(copies, "row").select("doc.*")
 
 
