@@ -18,6 +18,8 @@ COORDINATES = 24
 MATCHES = 10
 BLOCK_ROWS = 16384
 BLOCK_BYTES = 16 << 20
+# Copies of one text are dealt to this many parts, so that none of the joins holds them all in one task.
+COPY_PARTS = 64
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -159,14 +161,14 @@ def confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
 def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Classes of documents linked by a shingle similarity of ``percent`` or more.
 
-    Texts with equal shingle sets are joined first. Each other text is posted
-    under the coordinates of its MinHash signature; coordinates that no other
-    text shares are skipped, and texts with fewer than ``MATCHES`` left are
-    done. The rest go to the posting lists of their rarest coordinates, just
-    enough of them that two texts with that many collisions meet. Texts that
-    collide often enough form candidate classes, and full shingle sets decide
-    within those. Long lists and large classes are split into blocks that meet
-    in pairs, so no task holds a whole one.
+    Of texts with equal shingle sets, the one with the smallest id stands for
+    all until the end. It is posted under the coordinates of its MinHash
+    signature; coordinates that no other text shares are skipped, and texts
+    with fewer than ``MATCHES`` left are done. The rest go to the posting lists
+    of their rarest coordinates, just enough of them that two texts with that
+    many collisions meet. Texts that collide often enough form candidate
+    classes, and full shingle sets decide within those. Long lists and large
+    classes are split into blocks that meet in pairs, so no task holds a whole one.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest id
     reachable) and ``kept`` (whether it is its own). Texts without words,
@@ -176,9 +178,11 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     schema = "id long, shingles long, print long, print2 long, posts array<long>"
     signed = staged(source.mapInArrow(lambda b: signatures(b, words), schema), "signatures")
-    real = signed.where("id is not null and shingles > 0")
-    same = real.groupBy("print", "print2", "shingles").agg(F.min("id").alias("first"))
-    firsts = staged(real.join(same, ["print", "print2", "shingles"]).select("id", "first", "posts"), "signatures")
+    part = F.when(F.col("id").isNotNull() & (F.col("shingles") > 0), F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)))
+    signed, text = signed.withColumn("part", part), ["print", "print2", "shingles"]
+    parts = signed.where(F.col("part").isNotNull()).groupBy(*text, "part").agg(F.min("id").alias("least"))
+    copies = staged(parts.join(parts.groupBy(*text).agg(F.min("least").alias("first")), text).select(*text, "part", "first"), "copies")
+    firsts = staged(signed.join(copies, [*text, "part"]).select("id", "first", F.when(F.col("id") == F.col("first"), F.col("posts")).alias("posts")), "signatures")
     single = firsts.where("id = first").select("id", "posts")
 
     posts = single.select("id", F.explode("posts").alias("post"))
@@ -194,7 +198,11 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     texts = staged(source.join(members, "id"), "candidates")
     sizes = texts.groupBy("class").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
     alike = in_blocks(texts.join(sizes, "class"), "class", "blocks").mapInArrow(lambda b: confirmed(b, words, percent), "a long, b long")
-    linked = connected_components(alike.union(firsts.where("id <> first").select("id", "first")))
-    return (signed.select("id", "shingles").join(linked.withColumnRenamed("node", "id"), "id", "left")
+    # An id that several texts share links their groups.
+    shared_ids = firsts.groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a <> last").select("id", "a")
+    linked = connected_components(alike.union(firsts.join(staged(shared_ids, "shared-ids"), "id").select("a", F.col("first").alias("b"))))
+    named = (copies.join(linked, copies["first"] == linked["node"], "left")
+             .select(*text, "part", F.coalesce("component", "first").alias("component")))
+    return (signed.select("id", *text, "part").join(named, [*text, "part"], "left")
             .select(F.col("id").alias("doc_id"), F.col("shingles").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
