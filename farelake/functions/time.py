@@ -29,6 +29,13 @@ def hour_of_day(c) -> Column:
     return F.hour(ts)
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one zone-less timestamp to another, with fractions."""
+    second = lambda ts: F.extract(F.lit("SECOND"), ts).cast("double")
+    return (F.datediff(end, start) * 24 + F.hour(end) - F.hour(start) + (F.minute(end) - F.minute(start)) / 60
+            + (second(end) - second(start)) / 3600)
+
+
 def as_date(value) -> Column:
     """A date literal from a date or ISO text."""
     return F.lit(str(value)).cast("date")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import conform as C
+from farelake.session import written
 
 SOURCE = "_source_file"
 
@@ -31,6 +32,11 @@ def resent_files(log: DataFrame) -> DataFrame:
 
 
 def redelivered_files(log: DataFrame, landing: DataFrame) -> DataFrame:
-    """Landing files whose path the log holds already, and whether they are ``rejected``."""
+    """Landing files whose path the log holds already, and whether they are ``rejected``.
+
+    The two lists of paths are matched first. Few files come twice, so Spark
+    can broadcast the result and leave the landing rows where they are.
+    """
     known = log.select(F.col(SOURCE).alias("file_path")).distinct()
-    return C.file_checks(landing.join(known, "file_path", "left_semi")).select("file_path", (F.col("bad") == 1).alias("rejected"))
+    again = written(landing.select("file_path").distinct().join(known, "file_path", "left_semi"), "files-sent-again")
+    return C.file_checks(landing.join(again, "file_path", "left_semi")).select("file_path", (F.col("bad") == 1).alias("rejected"))

@@ -97,7 +97,7 @@ def log_rows(spark: SparkSession, log_path: str, only: set | None = None) -> Dat
         elif batch in touched:
             folders += [f"{batch}/{name}" for name in S.partition_folders(spark, f"{rows_path}/{batch}")
                         if (batch, name) not in replaced and (only is None or (batch, name) in only)]
-    return _read_batches(spark, rows_path, folders)
+    return read_batches(spark, rows_path, folders)
 
 
 def read_log(spark: SparkSession, log_path: str, earlier: DataFrame | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def read_log(spark: SparkSession, log_path: str, earlier: DataFrame | None = Non
     return rows if earlier is None else S.conform_to(earlier, EVENT_SCHEMA).unionByName(rows)
 
 
-def _read_batches(spark: SparkSession, rows_path: str, batches: list) -> DataFrame:
+def read_batches(spark: SparkSession, rows_path: str, batches: list) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], EVENT_SCHEMA)
     rows = (spark.read.schema(EVENT_SCHEMA).option("basePath", rows_path)
@@ -150,7 +150,7 @@ def ingest_landing_files(spark: SparkSession, landing: DataFrame, log_path: str,
     to_load = manifest.where(F.col("status") == "loaded").select(F.col("file_path").alias(file_col))
     rows = landing.join(to_load, file_col, "left_semi").select(*C.typed_columns(file_col))
     S.append_rows(rows, f"{log_path}/rows/{batch}", EVENT_SCHEMA, LOG_DATE, LOG_SORT)
-    return IngestResult(manifest=manifest, appended=_read_batches(spark, f"{log_path}/rows", [batch]))
+    return IngestResult(manifest=manifest, appended=read_batches(spark, f"{log_path}/rows", [batch]))
 
 
 def ingest_raw_folder(spark: SparkSession, raw_path: str, log_path: str, fmt: str = "csv") -> IngestResult:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import runs, stops, top_ups
+from farelake.operators import moves, runs, stops, top_ups
 from farelake.plans import common as c
 from farelake.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def trip_last_top_up(spark: SparkSession, folder: str) -> DataFrame:
     return top_ups.trip_last_top_up(whole_log(spark, folder))
 
 
+def cloned_card_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards tapped at two places too far apart for the time between."""
+    return moves.cloned_card_suspects(whole_log(spark, folder))
+
+
 ROUTE_OD_MATRIX_SQL = """
 WITH t AS (
   SELECT DISTINCT serialtarjeta, fecha_evento, fechahoraevento, idrutaestacion, latitude, longitude FROM tap_events
@@ -81,3 +86,20 @@ SELECT t.serialtarjeta, t.fechahoraevento, t.idsam, t.montoevento, u.fechahoraev
 FROM (SELECT * FROM log WHERE tipoevento = 4 AND serialtarjeta IS NOT NULL AND fechahoraevento IS NOT NULL) t
 ASOF LEFT JOIN ups u ON t.serialtarjeta = u.serialtarjeta AND t.fechahoraevento >= u.fechahoraevento
 """
+
+CLONED_CARD_SUSPECTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT serialtarjeta, fechahoraevento, latitude, longitude FROM (SELECT * FROM tap_archive UNION ALL BY NAME SELECT * FROM tap_events)
+  WHERE serialtarjeta IS NOT NULL AND fechahoraevento IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+next AS (
+  SELECT *, LEAD(fechahoraevento) OVER w AS ended, LEAD(latitude) OVER w AS lat, LEAD(longitude) OVER w AS lon
+  FROM t WINDOW w AS (PARTITION BY serialtarjeta ORDER BY fechahoraevento, latitude, longitude)),
+moves AS (
+  SELECT serialtarjeta, ended, (epoch_us(ended) - epoch_us(fechahoraevento)) / 3600000000 AS hours,
+         2 * 6371.0088 * ASIN(SQRT(LEAST(1, POW(SIN(RADIANS(lat - latitude) / 2), 2)
+           + COS(RADIANS(lat)) * COS(RADIANS(latitude)) * POW(SIN(RADIANS(lon - longitude) / 2), 2)))) AS km
+  FROM next WHERE ended IS NOT NULL)
+SELECT serialtarjeta, COUNT(*) AS moves, COUNT(*) FILTER (km > 1 + 100 * hours) AS impossible_moves,
+       MIN(ended) FILTER (km > 1 + 100 * hours) AS first_at, MAX(km) FILTER (km > 1 + 100 * hours) AS longest_km
+FROM moves GROUP BY 1 HAVING impossible_moves > 0
+"""
