@@ -11,6 +11,7 @@ texts count as empty.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,22 @@ from farelake.llm.common import staged, table
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row`` number of their own, written so that it stays the same.
+    """Documents with a ``row`` number of their own.
 
     Decisions go by this number, so rows without an id, with a repeated one
-    or alike in all columns are each judged.
+    or alike in all columns are each judged. It comes from the row's place in
+    its file, and stays the same however often the table is read. ``docs`` is a
+    table as read from Parquet; rows from elsewhere are written first. The
+    number is a 64-bit hash, which two of a billion rows share once in 40 tables.
     """
-    return staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    def with_places(docs: DataFrame) -> DataFrame:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(place["file_path"], place["row_index"]).alias("row"))
+
+    try:
+        return with_places(docs)
+    except AnalysisException:
+        return with_places(staged(docs, "unnumbered"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
