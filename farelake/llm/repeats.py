@@ -15,6 +15,8 @@ from farelake.llm.common import mixed, release_shuffles, staged, text_bytes
 LENGTH = 50
 GRAM = 16
 CHUNK = 1 << 18
+# Positions that are ranked and sorted together in memory.
+POSITIONS = 1 << 20
 LETTERS = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x5851F42D4C957F2D
 # A width below 64 is packed with two hints of 12 bits on the bytes beside the sample.
@@ -123,15 +125,29 @@ def settle_early(rank, detail, ids, starts, widths) -> pa.RecordBatch:
                     np.concatenate([starts[keep], begin]), np.concatenate([widths[keep], begin - end]))
 
 
+def settled(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Settle marks in groups of about ``POSITIONS``, so that memory doesn't grow with the share of texts that repeats."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= POSITIONS:
+            yield settle_early(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield settle_early(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+
 def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, _, data, offsets in text_bytes(batch.column(1), CHUNK):
             rank, detail, first, more = marks(data, offsets)
             own = np.searchsorted(offsets, first, "right") - 1
-            parts.append((rank, detail, ids[row + own], first - offsets[own], more))
-        if parts:
-            yield settle_early(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            yield rank, detail, ids[row + own], first - offsets[own], more
+
+    for batch in batches:
+        yield from settled(parts(batch))
 
 
 def related(rank: np.ndarray, widths: np.ndarray) -> np.ndarray:
@@ -217,14 +233,14 @@ def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, np
 
 def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranks at the full length, for every start that is still open."""
-    for batch in batches:
-        parts = []
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         for doc, text, starts, widths in unpacked(batch):
             _, long = doubled_ranks(np.frombuffer(text, np.uint8))
             at = np.unique(np.repeat(starts, widths + 1) + np.arange(int((widths + 1).sum())) - np.repeat(np.cumsum(widths + 1) - widths - 1, widths + 1))
-            parts.append((window_ranks(long, at), mixed(long[at + (LENGTH - 32)], long[at]) >> np.uint64(48), np.full(len(at), doc), at, np.zeros(len(at), np.int64)))
-        if parts:
-            yield settle_early(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            yield window_ranks(long, at), mixed(long[at + (LENGTH - 32)], long[at]) >> np.uint64(48), np.full(len(at), doc), at, np.zeros(len(at), np.int64)
+
+    for batch in batches:
+        yield from settled(parts(batch))
 
 
 def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,20 @@ def test_packing_keeps_every_token_once(spark):
         assert np.concatenate(own["ids"].tolist()).astype("<u4").tobytes() == packing.tokenizer(path)(text or "") + bytes(4)
 
 
+def test_repeats_are_ranked_in_groups_of_bounded_size(monkeypatch):
+    """Every start of every text is open, as where all of them repeat in part."""
+    monkeypatch.setattr(repeats, "POSITIONS", 1000)
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdefgh ", k=360)).encode() for _ in range(40)]
+    spots = [[{"start": 0, "width": len(t) - repeats.LENGTH}] for t in texts]
+    packed = next(repeats.packed(iter([pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([t.decode() for t in texts])], names=["id", "text"])])))
+    batch = pa.RecordBatch.from_arrays([*packed.columns, pa.array(spots, pa.list_(pa.struct({"start": pa.int64(), "width": pa.int64()})))],
+                                       names=["id", "body", "size", "spots"])
+    found = list(repeats.windows(iter([batch])))
+    assert max(b.num_rows for b in found) < 1000 + max(map(len, texts))
+    assert sum(b.num_rows for b in found) == sum(len(t) - repeats.LENGTH + 1 for t in texts)
+
+
 def test_secrets_in_fixed_and_random_form(spark):
     key = "AKIA" + "Q7RT" * 4
     text = f"é password = 'abcdef123456ghi' then {key} and 0123456789abcdef0 token=short"
