@@ -11,10 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.common import number_rows, staged, text_bytes
+from farelake.llm.common import staged, text_bytes
 
 CACHED_WORDS = 150_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -128,16 +129,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Cut each document's ids, followed by ``end_id``, into pieces of at most ``capacity``.
 
     ``ids`` are little-endian 32-bit bytes, which Spark moves faster than arrays.
+    Each task numbers its pieces of every length: ``nth`` counts from 0 within
+    ``task`` and ``length``.
     """
-    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
 
     def out(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                                          names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, end = tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
+        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows, held = [], 0
             for row, stop, _, _ in text_bytes(batch.column(1), GROUP_BYTES):
@@ -146,7 +150,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     ids += end
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
-                        rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
+                        length = len(part) // 4
+                        rows.append((doc, k, at // 4, length, zlib.crc32(part), part, task, seen[length]))
+                        seen[length] += 1
                     held += len(ids)
                 if held > BATCH_BYTES:
                     yield out(rows)
@@ -154,7 +160,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             yield out(rows)
             pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(cut, PIECES + ", ids binary")
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(cut, PIECES + ", ids binary, task int, nth long")
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -217,9 +223,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     ``offset``. A null or empty text is the end token alone; repeated rows are
     packed each. Only the histogram of lengths, with at most ``capacity`` rows,
     reaches the driver.
+
+    The ids are never shuffled or sorted: a piece's number among all of its
+    length is its number in the task that made it, after those of earlier tasks.
     """
     pieces = staged(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column), "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    made = staged(pieces.groupBy("length", "task").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))), "piece-counts")
+    counts = {r["length"]: r["count"] for r in made.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     plan = packing_plan(counts, capacity)
     span = 1 << 44
     starts = plan["length"].to_numpy() * span + plan["first"].to_numpy()
@@ -227,17 +238,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
             k = np.searchsorted(starts, length * span + number, "right") - 1
             at = number - first[k]
-            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            ids = pa.py_buffer(b"".join(batch.column("ids").to_pylist()))
+            # The lists share the memory of the bytes that came in.
+            ids = batch.column("ids").cast(pa.binary())
+            _, ends, data = ids.buffers()
+            ends = np.frombuffer(ends, np.int32)[ids.offset:ids.offset + len(ids) + 1] // 4
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
                  pa.array(bins[k] + at // used[k]), pa.array(offsets[k] + at % used[k] * length),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, ids]))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data]))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"])
 
-    numbered = number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], filled=True)
+    numbered = pieces.join(made.select("length", "task", "before"), ["length", "task"]).withColumn("number", F.col("before") + F.col("nth"))
     return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "number").mapInArrow(
         place, PIECES + ", sequence_id long, offset long, ids array<int>")

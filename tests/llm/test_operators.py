@@ -100,6 +100,14 @@ def test_packing_keeps_every_token_once(spark):
         assert np.concatenate(own["ids"].tolist()).astype("<u4").tobytes() == packing.tokenizer(path)(text or "") + bytes(4)
 
 
+def test_packing_never_shuffles_or_sorts_token_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.pack_documents(documents(spark).repartition(3), path, 256)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort [" not in plan
+    assert rows.select("sequence_id", "offset").distinct().count() == rows.count()
+
+
 def test_repeats_are_ranked_in_groups_of_bounded_size(monkeypatch):
     """Every start of every text is open, as where all of them repeat in part."""
     monkeypatch.setattr(repeats, "POSITIONS", 1000)
