@@ -14,7 +14,7 @@ from farelake.plans import common as c
 from farelake.plans import ingest as G
 from farelake.plans import trip_mart as TM
 from farelake.plans import user_marts as U
-from farelake.schemas import EVENT_SCHEMA, LANDING_SCHEMA
+from farelake.schemas import DAILY_ACTIVITY_SCHEMA, EVENT_SCHEMA, LANDING_SCHEMA
 from farelake.sources import tables as S
 from farelake.streaming import jobs as J
 
@@ -158,3 +158,22 @@ def test_continuous_stream_matches_batch(spark, sf0001, scratch):
              .groupBy("fecha_evento").agg(F.count_distinct("serialtarjeta").alias("cards"),
                                           F.count(F.lit(1)).alias("trips")))
     assert _same(J.daily_active_report(spark, state), batch)
+
+
+def test_snapshots_are_written_without_being_moved(spark, scratch, monkeypatch):
+    """Rows of all days go to their folders from the tasks that made them, one file per task and day."""
+    cards = spark.range(0, 40, 1, 2).withColumnRenamed("id", "card")
+    rows = cards.select("card", F.explode(F.sequence(F.lit("2022-01-01").cast("date"), F.lit("2022-01-05").cast("date"))).alias("day"))
+    monkeypatch.setattr(S, "layout_for_write", None)
+    S.write_dates_in_place(rows, f"{scratch}/days", "day", 5)
+    found = spark.read.parquet(f"{scratch}/days")
+    files = found.groupBy("day", F.input_file_name()).agg(F.collect_list("card").alias("cards")).collect()
+    assert len(files) == 10 and all(r["cards"] in (list(range(20)), list(range(20, 40))) for r in files)
+
+    daily, cum = f"{scratch}/daily", f"{scratch}/cum"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DAILY_ACTIVITY_SCHEMA.fields)
+    day = {"user_id": "a", "snapshot_date": H._date("2022-01-02")}
+    spark.createDataFrame([tuple(day.get(f.name, 1) for f in DAILY_ACTIVITY_SCHEMA.fields)], schema).write.partitionBy("snapshot_date").parquet(daily)
+    U.advance_cumulative(spark, daily, cum, "2022-01-01", "2022-01-04")
+    assert sorted((str(r[0]), r[1]) for r in U.read_cumulative(spark, cum).select("snapshot_date", "activity_array").collect()) == [
+        ("2022-01-02", [1]), ("2022-01-03", [0, 1]), ("2022-01-04", [0, 0, 1])]
