@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from farelake.functions.arrays import array_mean, array_sum
 from farelake.operators import history as H
 from farelake.operators import incremental as I
 from farelake.operators.marts import daily_user_activity, trips_per_bus_hour
@@ -177,3 +178,11 @@ def test_snapshots_are_written_without_being_moved(spark, scratch, monkeypatch):
     U.advance_cumulative(spark, daily, cum, "2022-01-01", "2022-01-04")
     assert sorted((str(r[0]), r[1]) for r in U.read_cumulative(spark, cum).select("snapshot_date", "activity_array").collect()) == [
         ("2022-01-02", [1]), ("2022-01-03", [0, 1]), ("2022-01-04", [0, 0, 1])]
+
+
+def test_sums_and_means_pass_over_empty_slots(spark):
+    rows = spark.createDataFrame([([1, None, 3],), ([None],), ([],), (None,)], "a array<int>")
+    found = rows.select(array_sum(F.col("a")).alias("total"), array_mean(F.col("a")).alias("mean"))
+    assert [tuple(r) for r in found.collect()] == [(4, 2.0), (None, None), (None, None), (None, None)]
+    # A sum takes no filtered copy of the array first.
+    assert "filter(" not in found.select("total")._jdf.queryExecution().optimizedPlan().toString()
