@@ -291,15 +291,24 @@ def dedupe_trip_mart(mart: DataFrame) -> DataFrame:
             .drop("_latest").dropDuplicates())
 
 
+def _line_digest() -> F.Column:
+    """SHA-256 of a raw line's twelve columns; NULL differs from empty text.
+
+    Each value follows its length, so no two lines share a text to be hashed.
+    """
+    cells = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), F.col(x)), F.lit("-")) for x in RAW_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*cells).cast("binary"), 256))
+
+
 def duplicate_line_report(landing: DataFrame, file_col: str = "file_path") -> DataFrame:
     """Per file: lines, repeated lines inside it, and distinct lines also found in another file.
 
-    Lines compare on all twelve raw columns, NULL equal to NULL (grouping
-    semantics).  Copies are first collapsed to one row per (file, line), so
-    the per-line window holds at most one row per file.
+    Lines compare on all twelve raw columns, NULL equal to NULL. Only their
+    digests are shuffled, not their texts.  Copies are first collapsed to one
+    row per (file, line), so the per-line window holds at most one row per file.
     """
-    per_file_line = landing.groupBy(file_col, *RAW_COLUMNS).agg(_count().alias("copies"))
-    files_with_line = F.count(F.lit(1)).over(Window.partitionBy(*RAW_COLUMNS))
+    per_file_line = landing.groupBy(file_col, _line_digest().alias("line")).agg(_count().alias("copies"))
+    files_with_line = F.count(F.lit(1)).over(Window.partitionBy("line"))
     tagged = per_file_line.select(file_col, "copies", files_with_line.alias("files"))
     return (tagged.groupBy(F.col(file_col).alias("file_path"))
             .agg(F.sum("copies").cast("long").alias("lines"),
