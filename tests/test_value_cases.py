@@ -81,3 +81,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.checkpoint_root(Session())
+
+
+def test_running_totals_equal_sums_of_each_window(spark):
+    arrays = [[1, None, 0] * 10, [None] * 9, [], [0, 2], [1] * 40, None, [1 << 61] + [1 << 60] * 3]
+    rows = [(f"card {i}", *([x and [min(v, 1) if v is not None else None for v in x]] + [x] * 6), dt.date(2022, 1, 9)) for i, x in enumerate(arrays)]
+    cards = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    full = history.with_flags_and_metrics(cards)
+    derived = history.flag_columns() | history.metric_columns()
+    singly = cards.select("user_id", *(value.alias(name) for name, value in derived.items()))
+    assert sorted(full.select(singly.columns).collect()) == sorted(singly.collect())
+    # No function is interpreted slot by slot for every window.
+    assert "lambda" not in full._jdf.queryExecution().optimizedPlan().toString()
