@@ -12,17 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from farelake.functions.arrays import array_sum, first_positive, newest
+from farelake.functions.arrays import RunningTotals
 from farelake.functions.time import as_date, hour_of_day
 from farelake.operators.marts import trips
 from farelake.schemas import WEEK_DAYS
+from farelake.session import written
 
 CHURN_FEATURES = [
     "is_daily_active", "is_weekly_active", "is_monthly_active",
@@ -32,30 +36,37 @@ CHURN_FEATURES = [
 ]
 
 
+@F.arrow_udf(T.StructType().add("week", T.LongType()).add("month", T.LongType()).add("idle", T.IntegerType()))
+def activity_summary(activity: pa.Array) -> pa.Array:
+    """Active days in the newest seven slots and in all, and idle slots before the newest active one (NULL if none)."""
+    slots = RunningTotals(activity)
+    week, month = (slots.between(slots.start, stop)[0] for stop in (np.minimum(slots.start + WEEK_DAYS, slots.stop), slots.stop))
+    active = np.append(np.flatnonzero(slots.values > 0), len(slots.values))
+    newest = active[np.searchsorted(active, slots.start)]
+    return pa.StructArray.from_arrays(
+        [pa.array(week), pa.array(month), pa.array((newest - slots.start).astype(np.int32), mask=newest >= slots.stop)], ["week", "month", "idle"])
+
+
 def churn_features(history: DataFrame) -> DataFrame:
     """One feature row per (card, snapshot) of cumulative history rows."""
     act = F.col("activity_array")
-    pos = first_positive(act)
-    trips_arrays = [F.col(a) for a in ("internal_bus_array", "normal_bus_array", "ac_bus_array")]
 
-    def bus_trips(n):
-        total = F.lit(0).cast("long")
-        for arr in trips_arrays:
-            total = total + F.coalesce(array_sum(newest(arr, n) if n else arr), F.lit(0))
-        return total
+    def bus_trips(suffix):
+        return sum((F.coalesce(F.col(f"num_{bus}_bus_{suffix}"), F.lit(0)) for bus in ("internal", "normal", "ac")), F.lit(0).cast("long"))
 
+    history = history.withColumn("activity", activity_summary(act))
     return history.where(F.col("user_id").isNotNull()).select(
         "user_id", "snapshot_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
           for c in ("is_daily_active", "is_weekly_active", "is_monthly_active")],
-        F.coalesce(array_sum(newest(act, WEEK_DAYS)), F.lit(0)).cast("double").alias("active_days_7d"),
-        F.coalesce(array_sum(act), F.lit(0)).cast("double").alias("active_days_30d"),
-        F.when(pos > 0, pos - 1).otherwise(F.size(act)).cast("double").alias("days_since_last_trip"),
+        F.col("activity.week").cast("double").alias("active_days_7d"),
+        F.col("activity.month").cast("double").alias("active_days_30d"),
+        F.coalesce("activity.idle", F.size(act)).cast("double").alias("days_since_last_trip"),
         F.size(act).cast("double").alias("history_days"),
         F.coalesce(F.col("amount_spent_7d"), F.lit(0)).cast("double").alias("amount_spent_7d"),
         F.coalesce(F.col("amount_spent_30d"), F.lit(0)).cast("double").alias("amount_spent_30d"),
-        bus_trips(WEEK_DAYS).cast("double").alias("trips_7d"),
-        bus_trips(None).cast("double").alias("trips_30d"),
+        bus_trips("7d").cast("double").alias("trips_7d"),
+        bus_trips("30d").cast("double").alias("trips_30d"),
         F.coalesce(F.col("median_first_travel_hour_30d"), F.lit(0.0)).alias("median_first_travel_hour_30d"),
         F.coalesce(F.col("median_last_travel_hour_30d"), F.lit(0.0)).alias("median_last_travel_hour_30d"),
     )
@@ -67,19 +78,22 @@ def churn_labels(history: DataFrame, horizon_days: int = WEEK_DAYS) -> DataFrame
     Read from the snapshot ``horizon_days`` later: its newest ``horizon_days``
     activity slots are exactly those days.
     """
+    active_days = sum((F.coalesce(F.get("activity_array", F.lit(i)), F.lit(0)) for i in range(horizon_days)), F.lit(0).cast("long"))
     later = (history.where(F.col("user_id").isNotNull())
              .select("user_id",
                      F.date_sub("snapshot_date", horizon_days).alias("snapshot_date"),
-                     F.when(F.coalesce(array_sum(newest(F.col("activity_array"), horizon_days)),
-                                       F.lit(0)) > 0, 0).otherwise(1).alias("label"))
+                     F.when(active_days > 0, 0).otherwise(1).alias("label"))
              .groupBy("user_id", "snapshot_date").agg(F.min("label").alias("label")))
     return later
 
 
 def fit_churn_model(history: DataFrame, train_until, horizon_days: int = WEEK_DAYS):
-    """Fit the churn model on snapshots up to ``train_until`` whose outcome is known."""
+    """Fit the churn model on snapshots up to ``train_until`` whose outcome is known.
+
+    Scaling and regression each read the training rows, so these are written once.
+    """
     feats = churn_features(history).where(F.col("snapshot_date") <= as_date(train_until))
-    data = feats.join(churn_labels(history, horizon_days), ["user_id", "snapshot_date"], "inner")
+    data = written(feats.join(churn_labels(history, horizon_days), ["user_id", "snapshot_date"], "inner"), "churn-training")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
