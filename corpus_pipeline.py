@@ -1,8 +1,8 @@
 """From raw documents to training sequences, in five stages that each write their result.
 
-Each stage writes its decisions before it joins them to the documents. Spark
-then knows their size: it broadcasts them while they are small, and shuffles
-the texts only beyond that.
+Texts stay where they are. Scores, credentials and copies are worked out beside
+the document they belong to; only documents that may be near duplicates are
+shuffled, to be matched with the list of those to drop.
 
 All stages take tables with null or repeated ids, null, empty and very long
 texts, repeated rows and no rows at all; other columns pass through. Null
@@ -49,9 +49,30 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     known = staged(rows.select("row", "doc.doc_id").join(labels, "doc_id").select(F.col("row").alias("doc_id"), "label"), "labelled")
     if known.where("label in (0, 1)").select("label").distinct().count() < 2:
         return docs
-    scores = quality.quality_scores(rows.select("row", "doc.text"), known, "row")
-    rejected = staged(scores.where(F.col("score") < queries.GOOD).select(F.col("doc_id").alias("row")), "rejected")
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    scores = quality.quality_scores(rows.select("row", "doc.text", "doc"), known, "row", carried=("doc",))
+    return scores.where(F.col("score") >= queries.GOOD).select("doc.*")
+
+
+# Bits for each row to drop, and the most bits there may be (32 MB).
+BITS_A_ROW, MOST_BITS = 16, 1 << 28
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is in ``dropped``, a written table.
+
+    Every dropped number sets one of many bits. Rows whose bit is not set stay
+    without a join, so only the others, few more than those dropped, are shuffled.
+    """
+    size = min(MOST_BITS, 1 << max(15, (BITS_A_ROW * dropped.count()).bit_length()))
+    place = F.pmod("row", F.lit(size))
+    bits = staged(dropped.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")), "dropped-bits")
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"), "left")
+    doubtful = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(~doubtful).select(*rows.columns).unionByName(
+        marked.where(doubtful).select(*rows.columns).join(dropped, "row", "left_anti"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,23 +84,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     members = groups.join(several, "component_id").join(rows.select("row", "doc.doc_id"), "row").select("component_id", order.alias("member"))
     kept = members.groupBy("component_id").agg(F.min("member").alias("kept"))
     copies = staged(members.join(kept, "component_id").where("member.row <> kept.row").select("member.row"), "copies")
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    return without_rows(rows, copies).select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts; every document stays.
-
-    Spans are matched by id and text, so that rows without an id, or with a
-    repeated one, get their own.
-    """
-    key = F.sha2(F.concat_ws(":", "doc_id", "text"), 256)
-    spans = staged(secrets.find_secrets(docs.select(key.alias("key"), "text"), "key").where(F.size("spans") > 0)
-                   .groupBy("key").agg(F.first("spans").alias("spans")), "secret-spans").alias("found")
-    own, found = docs.alias("own"), F.col("found.spans")
-    text = F.when(found.isNotNull(), secrets.redacted(F.col("own.text"), found)).otherwise(F.col("own.text"))
-    changed = {"text": text, "n_chars": F.when(found.isNotNull(), F.length(text)).otherwise(F.col("own.n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return (own.join(spans, F.sha2(F.concat_ws(":", "own.doc_id", "own.text"), 256) == F.col("found.key"), "left")
-            .select(*(changed.get(c, F.col(f"own.`{c}`")).alias(c) for c in docs.columns)))
+    """Replace credentials in the texts; every document stays."""
+    found = secrets.find_secrets(docs.select("text", F.struct(*docs.columns).alias("doc")), "text", carried=("doc",))
+    some, text = F.size("spans") > 0, secrets.redacted(F.col("doc.text"), F.col("spans"))
+    clean = found.select("doc", F.when(some, text).otherwise(F.col("doc.text")).alias("clean"), some.alias("some"))
+    length = F.when(F.col("some"), F.length("clean")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("clean"), "n_chars": length}
+    return clean.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -89,8 +104,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     by length, so the order that the mix proposes is not used.
     """
     rows = numbered(docs)
-    copies = staged(mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_column="row").select("row"), "mixed-rows")
-    return rows.join(copies, "row").select("doc.*")
+    return mixing.mix_sources(rows.select("row", "doc.text", "doc.source", "doc"), id_column="row", carried=("doc",)).select("doc.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def temperature(sources: DataFrame, entropy_share: float, most_repeats: float) -
 
 
 def mix_sources(docs: DataFrame, entropy_share: float = 0.5, most_repeats: float = 4.0, blocks: int = 64, seed: int = 0,
-                id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", carried: tuple = ()) -> DataFrame:
     """Copies of each document, and their place, that give sources their weights.
 
     A source's budget is its weight of the smallest total at which no source
@@ -66,11 +66,15 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.5, most_repeats: float
     ``tokens``, ``epoch`` (from 0) and ``position`` in 0..1; sorting by
     position gives the training order, with each source spread evenly. Every
     document comes at least once. A null source is a source of its own; texts
-    without words have no tokens and come once. Other columns are ignored.
+    without words have no tokens and come once. The columns ``carried`` of each
+    document come along with every copy, and others are ignored. With these, words are
+    counted a second time instead of joining copies and documents.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = staged(docs.select(F.col(id_column).alias("_id"), F.coalesce(F.concat(F.lit("s:"), source_column), F.lit("null")).alias("_source"),
-                              word_count(text).alias("tokens"), F.crc32(text.cast("binary")).alias("_text")), "mixing")
+    rows = docs.select(F.col(id_column).alias("_id"), F.coalesce(F.concat(F.lit("s:"), source_column), F.lit("null")).alias("_source"),
+                       word_count(text).alias("tokens"), F.crc32(text.cast("binary")).alias("_text"), *carried)
+    if not carried:
+        rows = staged(rows, "mixing")
     block = F.pmod(F.xxhash64("_id", "_text", F.lit(seed)), F.lit(blocks)).cast("int")
     rows = rows.withColumn("_block", block)
     sizes = staged(rows.groupBy("_source", "_block").agg(F.sum("tokens").alias("block_tokens")), "mixing-blocks")
@@ -85,9 +89,9 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.5, most_repeats: float
     order = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", passes, F.lit(seed)), "_block")
     before = F.coalesce(F.sum("block_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rest = (F.col("repeats") - passes) * F.col("source_tokens") - before
-    plan = sizes.join(budget, "_source").select(
+    plan = staged(sizes.join(budget, "_source").select(
         "_source", "_block", passes.alias("passes"),
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(rest, "block_tokens"))).alias("taken"))
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(rest, "block_tokens"))).alias("taken")), "mixing-plan")
     draw = (F.shiftrightunsigned(F.xxhash64("_id", "_text", F.lit(seed + 1)), 11)) / F.lit(float(1 << 53))
     epochs = F.coalesce("passes", F.lit(1)) + F.when((F.col("tokens") > 0) & (draw < F.coalesce("taken", F.lit(0.0))), 1).otherwise(0)
     place = (F.shiftrightunsigned(F.xxhash64("_source", "_block", "epoch", F.lit(seed)), 11) / F.lit(float(1 << 53)) +
@@ -95,4 +99,4 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.5, most_repeats: float
     mixed = (rows.join(plan, ["_source", "_block"], "left")
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.when(F.col("tokens") > 0, epochs).otherwise(1) - 1))))
     return mixed.select(F.col("_id").alias(id_column), F.when(F.col("_source") != "null", F.substring("_source", 3, 1 << 30)).alias(source_column),
-                        "tokens", "epoch", (F.pmod(place, F.lit(1.0))).alias("position"))
+                        "tokens", "epoch", (F.pmod(place, F.lit(1.0))).alias("position"), *carried)

@@ -106,12 +106,14 @@ def fit_discriminant(labelled: DataFrame, shrink: float = 0.2, ridge: float = 1e
     return Discriminant(means, factors, constants)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: tuple = ()) -> DataFrame:
     """Probability that each document is of good quality.
 
     ``labels`` has ``doc_id`` and ``label``: 1 good, 0 bad; others are ignored. Only
     the text's statistics enter a score. Returns ``doc_id`` and ``score`` for
-    every row of ``docs``, repeated ids and null ids included.
+    every row of ``docs``, repeated ids and null ids included, and the columns
+    ``carried`` of that row. With these, texts are read a second time to score
+    them where they are, which spares a join of scores and documents.
     """
     stats = staged(document_statistics(docs, id_column, text_column), "quality")
     model = fit_discriminant(stats.join(labels.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id"))
@@ -121,4 +123,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             rows = np.stack(frame["stats"].to_numpy()) if len(frame) else np.zeros((0, len(STATISTICS)))
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "score": model.score(rows)})
 
+    @F.arrow_udf("double")
+    def text_score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *map(model.score, statistics(texts))]))
+
+    if carried:
+        return docs.select(F.col(id_column).cast("long").alias("doc_id"), text_score(text_column).alias("score"), *carried)
     return stats.mapInPandas(score, "doc_id long, score double")

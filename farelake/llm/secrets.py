@@ -122,7 +122,7 @@ def fit_limits(words: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     return classes.select("encoding", "class", ((PRIOR_STRINGS * fixed + upper * estimate) / (PRIOR_STRINGS + upper)).alias("limit"))
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: tuple = ()) -> DataFrame:
     """Spans of credentials in every text.
 
     Returns the id and ``spans``, an array of (start, stop, kind) in code
@@ -130,14 +130,16 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     a name such as password), ``access`` (cloud key ids), ``hex`` (long
     hexadecimal strings) and ``random`` (other strings that pass a battery of
     randomness tests). Random strings are reported only where they overlap no
-    other kind. Null and empty texts have no spans; other columns are ignored.
+    other kind. Null and empty texts have no spans. The columns ``carried`` of
+    each row come along, and others are ignored. With these, texts are searched
+    a second time instead of joining spans and documents.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     assigned = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 12
     tagged = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(kind).alias("kind")))
     is_candidate = lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
     found = docs.select(
-        F.col(id_column),
+        F.col(id_column), *carried,
         F.concat(tagged(spans_of(text, ASSIGN, assigned), 0), tagged(spans_of(text, ACCESS, lambda s: F.length(s["found"]) >= 18), 1),
                  tagged(spans_of(text, HEX), 2)).alias("known"),
         spans_of(text, CANDIDATE, is_candidate).alias("words"))
@@ -149,8 +151,10 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                             F.floor(F.log2(F.length(s["found"]))).cast("int").alias("class"), result["fit"].alias("fit"))
         return F.transform(spans, test)
 
-    found = staged(found.select(id_column, "known", tested("words").alias("words")), "secrets")
-    limits = fit_limits(found.select(F.explode("words").alias("w")).select("w.*"))
+    found = found.select(id_column, *carried, "known", tested("words").alias("words"))
+    if not carried:
+        found = staged(found, "secrets")
+    limits = staged(fit_limits(found.select(F.explode("words").alias("w")).select("w.*")), "secret-limits")
     # One row with a map of a few dozen classes, joined to every document.
     limit = limits.agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "encoding", "class"), "limit"))).alias("limits"))
     clear = lambda s: ~F.exists("known", lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))
@@ -160,7 +164,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("order"), s["stop"].alias("stop"))))
     kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["order"] + 1)
     return found.crossJoin(F.broadcast(limit)).select(
-        id_column, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), kind(s).alias("kind"))).alias("spans"))
+        id_column, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), kind(s).alias("kind"))).alias("spans"), *carried)
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -69,3 +69,21 @@ def test_no_documents_at_all(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_texts_are_not_shuffled_for_decisions(spark, scratch):
+    rows = [(i, f"plain words {i} and more of them" if i % 2 else f"$$ {i} " * 30, "en", "web", 1) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        for stage in (corpus_pipeline.good_documents, corpus_pipeline.without_secrets):
+            assert "SortMergeJoin" not in stage(spark, docs, scratch)._jdf.queryExecution().executedPlan().toString()
+        numbers = spark.range(5000).select(F.xxhash64("id").alias("row"), "id")
+        numbers.where("id % 9 = 0").select("row").write.parquet(f"{scratch}/dropped")
+        left = corpus_pipeline.without_rows(numbers, spark.read.parquet(f"{scratch}/dropped"))
+        assert sorted(r["id"] for r in left.collect()) == [i for i in range(5000) if i % 9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
