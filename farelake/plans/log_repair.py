@@ -16,6 +16,10 @@ from farelake.session import work_location
 from farelake.sources import tables as S
 
 
+# Dates for which one task keeps a file open; it sorts the rows of any further ones.
+MOST_OPEN_DATES = 200
+
+
 @dataclass
 class LogRepair:
     log: DataFrame      # the whole log after the repair
@@ -32,8 +36,9 @@ def replace_files(log: DataFrame, files: DataFrame, target: str, new_rows: DataF
     """The log without the rows of ``files`` and with ``new_rows``, and the event dates rewritten.
 
     Only dates that old or new rows touch are written, to ``target``; all
-    others are read from where they are. The log itself is not changed, so
-    a run that was stopped is simply run again.
+    others are read from where they are. Rows that stay keep the order they
+    have in the log, so they are neither shuffled nor sorted again. The log
+    itself is not changed, so a run that was stopped is simply run again.
     """
     gone = files.select(F.col("file_path").alias(R.SOURCE))
     touched = log.join(gone, R.SOURCE, "left_semi").select(G.LOG_DATE)
@@ -43,11 +48,11 @@ def replace_files(log: DataFrame, files: DataFrame, target: str, new_rows: DataF
     if not dates:
         return log, []
     day = F.col(G.LOG_DATE)
-    inside = F.coalesce(day.isin([d for d in dates if d is not None]), F.lit(None in dates))
+    inside = F.when(day.isNull(), None in dates).otherwise(day.isin([d for d in dates if d is not None]))
     rows = log.where(inside).join(gone, R.SOURCE, "left_anti")
+    S.write_dates_in_place(S.conform_to(rows, EVENT_SCHEMA), target, G.LOG_DATE, min(len(dates), MOST_OPEN_DATES))
     if new_rows is not None:
-        rows = rows.unionByName(new_rows)
-    S.write_partitioned_sorted(S.conform_to(rows, EVENT_SCHEMA), target, G.LOG_DATE, G.LOG_SORT)
+        S.append_rows(new_rows, target, EVENT_SCHEMA, G.LOG_DATE, G.LOG_SORT)
     rewritten = S.read_partitioned(log.sparkSession, target, EVENT_SCHEMA)
     return log.where(~inside).unionByName(rewritten), sorted(d for d in dates if d is not None)
 
