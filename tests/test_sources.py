@@ -123,3 +123,11 @@ def test_raw_folder_ingest_loads_only_new_files(spark, scratch):
     assert second.appended.count() == 1
     assert [os.path.basename(r.file_path) for r in second.rejected_files().collect()] == ["taps_001.csv"]
     assert G.read_log(spark, log).count() == 4
+
+
+def test_tables_are_written_with_the_declared_compression(spark, scratch):
+    rows = spark.range(3).select("id", F.lit("2022-01-03").cast("date").alias("day"))
+    S.write_partitioned_sorted(rows, f"{scratch}/sorted", "day", "id")
+    S.write_dates_in_place(rows, f"{scratch}/placed", "day", 1)
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
